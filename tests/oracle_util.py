@@ -1,0 +1,65 @@
+"""Helpers to compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLE_NAMES = ("patient_records", "procurements", "province_reports", "region_bulletins",
+               "positivity_samples", "landing_lines", "result_cells")
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def tables_dir(name: str) -> str:
+    return os.path.join(data_root(), name)
+
+
+def duck(tables: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else x) for x in row)
+
+
+def assert_same_rows(spark_rows, duck_rows, ordered: bool = False, rel: float = 1e-9):
+    got = [tuple(_norm(v) for v in r) for r in spark_rows]
+    want = [tuple(_norm(v) for v in r) for r in duck_rows]
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    if not ordered:
+        got = sorted(got, key=_key)
+        want = sorted(want, key=_key)
+    for g, w in zip(got, want):
+        assert _close(g, w, rel), f"{g} != {w}"
