@@ -80,11 +80,11 @@ def java_double_text(value: Column) -> Column:
 
 
 def plain_decimal_text(value: Column) -> Column:
-    """Shortest round-trip digits of a double written without an exponent (``34000000.5``).
+    """Shortest round-trip digits of a double written without an exponent, keeping at least one
+    fractional digit (``34000000.5``, ``40.0``).
 
     The JVM converts a double to a decimal through its shortest text, so widening to a decimal and
-    stripping trailing zeros keeps exactly those digits.
+    stripping the padding zeros keeps exactly those digits.
     """
     text = value.cast("double").try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(value.isNotNull(), stripped)
+    return F.when(value.isNotNull(), F.regexp_replace(text, r"(\.[0-9]*?[0-9])0+$", "$1"))
