@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.sources.tables import is_folder
+from epiframe.sources.tables import is_folder, make_folder
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version", "written_at"]
 CELL_SCHEMA = ("row_key string, family string, qualifier string, value string, version bigint, "
@@ -54,12 +54,10 @@ class CellStore:
             return False
 
     def create(self) -> CellStore:
-        """Create the store if it is absent (an empty cell table and log)."""
-        if not self._exists(self.log_path):
-            self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
-        if not self._exists(self.cells_path):
-            (self.spark.createDataFrame([], CELL_SCHEMA).write.mode("append")
-             .partitionBy("family", "seq").parquet(self.cells_path))
+        """Create the store's folders if they are absent; an empty folder reads as no cells."""
+        for path in (self.log_path, self.cells_path):
+            if not self._exists(path):
+                make_folder(self.spark, path)
         return self
 
     def log(self) -> DataFrame:

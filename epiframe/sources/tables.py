@@ -49,3 +49,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) on the file system that holds ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
