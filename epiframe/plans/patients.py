@@ -282,3 +282,22 @@ def approx_records_per_unit(patient_records: DataFrame) -> DataFrame:
 def stack_profile(profile: DataFrame) -> DataFrame:
     """The profile in long form, one row per sex and non-NULL metric, in the declared order."""
     return stack_metrics(profile, "sex", [(c, c) for c in PROFILE_COLUMNS]).where(F.col("value").isNotNull())
+
+
+MORTALITY_METRIC_VECTOR_SQL = f"""
+SELECT sex, CASE WHEN sex = 'female'
+                 THEN list_append([{', '.join(PROFILE_COLUMNS[:-1])}], pct_pregnant)
+                 ELSE [{', '.join(PROFILE_COLUMNS[:-1])}] END AS metrics
+FROM ({MORTALITY_PROFILE_BY_SEX_SQL})
+"""
+
+
+def merge_into_current_state(current: DataFrame | None, publications: DataFrame) -> DataFrame:
+    """Upsert registry publications into a current-state table: per record_id the newest wins.
+
+    Merging the same publications again yields the same table.
+    """
+    from epiframe.operators.dedup import merge_latest
+    if current is None:
+        return latest_by_key(publications, ["record_id"], "updated_at")
+    return merge_latest(current, publications, ["record_id"], "updated_at")

@@ -163,3 +163,21 @@ def approx_distinct_suppliers(procurements: DataFrame) -> DataFrame:
 def frequent_suppliers(procurements: DataFrame, share: float = 0.01) -> DataFrame:
     """Suppliers holding at least ``share`` of all procurement lines that name a supplier."""
     return frequent_values(procurements.where(F.col("supplier").isNotNull()), "supplier", share, "lines")
+
+
+CATEGORY_NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT 'category' AS kind, category AS name, COUNT(*) AS rows FROM procurements
+  WHERE category IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'supplier' AS kind, supplier AS name, COUNT(*) AS rows FROM procurements
+  WHERE supplier IS NOT NULL GROUP BY 2)
+SELECT kind, lower(regexp_replace(name, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS normal_form,
+       COUNT(*) AS variants, SUM(rows) AS rows
+FROM s GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
+
+FREQUENT_SUPPLIERS_SQL = """
+SELECT supplier, COUNT(*) AS lines FROM procurements WHERE supplier IS NOT NULL GROUP BY supplier
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM procurements WHERE supplier IS NOT NULL)
+"""

@@ -119,3 +119,9 @@ SELECT region_code, day FROM regions, days
 EXCEPT
 SELECT region_code, CAST(reported_at AS DATE) FROM region_bulletins
 """
+
+
+STACK_REGION_METRICS_SQL = "\nUNION ALL\n".join(
+    f"SELECT region, CAST({i + 1} AS INTEGER) AS position, '{metric}' AS metric, {col} AS value "
+    f"FROM ({REGION_DAILY_AVERAGES_SQL.replace('ORDER BY region', '')})"
+    for i, (metric, col) in enumerate(METRIC_ORDER))

@@ -115,3 +115,10 @@ def publish_results_loader(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = CellStore(spark, f"{folder}/cells").create()
     store.put(cells.withColumn("family", F.lit("result")))
     return latest_cells(store.cells())
+
+
+PROVINCE_SERIES_TEXT_SQL = """
+SELECT province_abbrev || chr(9) || '/' || split_part(reported_at, 'T', 1) || '/' || CAST(total_cases AS VARCHAR)
+         AS line
+FROM province_reports WHERE province_abbrev IS NOT NULL
+"""
