@@ -74,6 +74,14 @@ def province_series_job(lines: DataFrame, province: str, out_dir: str, store: Ce
     return result.orderBy("report_date", "total_cases")
 
 
+def busiest_province(lines: DataFrame) -> str | None:
+    """The province code with the most valid lines (the smallest code among ties)."""
+    rows, _ = valid_rows(lines, PROVINCE_CASES.with_dates(1))
+    top = (rows.groupBy("province").agg(F.count(F.lit(1)).alias("n")).where(F.col("province").isNotNull())
+           .orderBy(F.col("n").desc(), F.col("province")).limit(1).collect())
+    return top[0]["province"] if top else None
+
+
 def region_averages_job(lines: DataFrame, out_dir: str, store: CellStore | None = None,
                         regions_per_day: int = REGIONS_PER_DAY) -> DataFrame:
     """Six daily averages per region from valid bulletin lines (headers dropped wherever they occur).
@@ -166,7 +174,11 @@ PROVINCE_SERIES_JOB_SQL = f"""
 SELECT f[8] AS province, CAST(split_part(f[2], 'T', 1) AS DATE) AS report_date, CAST(f[11] AS BIGINT) AS total_cases
 FROM ({_valid_sql('province_cases')})
 WHERE regexp_full_match(split_part(f[2], 'T', 1), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-  AND TRY_CAST(split_part(f[2], 'T', 1) AS DATE) IS NOT NULL AND f[8] = 'NA'
+  AND TRY_CAST(split_part(f[2], 'T', 1) AS DATE) IS NOT NULL AND f[8] = (
+    SELECT f[8] FROM ({_valid_sql('province_cases')})
+    WHERE f[8] IS NOT NULL AND regexp_full_match(split_part(f[2], 'T', 1), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      AND TRY_CAST(split_part(f[2], 'T', 1) AS DATE) IS NOT NULL
+    GROUP BY f[8] ORDER BY COUNT(*) DESC, f[8] LIMIT 1)
 ORDER BY report_date, total_cases
 """
 

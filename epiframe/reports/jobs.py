@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from epiframe.cells.ops import latest_cells
 from epiframe.cells.store import CellStore
 from epiframe.plans import landing_jobs, regions
-from epiframe.plans.cases import DEFAULT_PROVINCE
 from epiframe.plans.patients import PROFILE_COLUMNS
 from epiframe.session import new_work_folder
 from epiframe.sources.tables import LANDING_LINES, PROVINCE_REPORTS, REGION_BULLETINS, read_table
@@ -32,9 +31,12 @@ def supplier_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_jobs.supplier_leaders_job(_lines(spark, tables_dir), out, _store(spark, out))
 
 
-def province_series_job(spark: SparkSession, tables_dir: str, province: str = DEFAULT_PROVINCE) -> DataFrame:
+def province_series_job(spark: SparkSession, tables_dir: str, province: str | None = None) -> DataFrame:
+    """One province's series from raw lines; by default the province with the most valid lines."""
     out = new_work_folder(spark, "province-series")
-    return landing_jobs.province_series_job(_lines(spark, tables_dir), province, out, _store(spark, out))
+    lines = _lines(spark, tables_dir)
+    code = province if province is not None else landing_jobs.busiest_province(lines)
+    return landing_jobs.province_series_job(lines, code or "", out, _store(spark, out))
 
 
 def region_averages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +96,7 @@ def publish_results_loader(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     folder = new_work_folder(spark, "results-loader")
     landing_jobs.supplier_leaders_job(lines, f"{folder}/leaders")
-    landing_jobs.province_series_job(lines, DEFAULT_PROVINCE, f"{folder}/series")
+    landing_jobs.province_series_job(lines, landing_jobs.busiest_province(lines) or "", f"{folder}/series")
     landing_jobs.region_averages_job(lines, f"{folder}/regions")
     landing_jobs.mortality_profile_job(lines, f"{folder}/profile")
 
