@@ -177,15 +177,11 @@ def late_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the registry's publications into a current-state table (twice, to show a re-run
-    leaves it unchanged) and show record_id, updated_at, date_died, icu and died."""
+    """Merge the registry's publications into a new current-state table (one row per record_id,
+    newest publication wins) and show record_id, updated_at, date_died, icu and died."""
     from epiframe.session import new_work_folder
     folder = new_work_folder(spark, "current-records")
-    records = _patients(spark, tables_dir)
-    first = patients.merge_into_current_state(None, records)
-    first.write.mode("errorifexists").parquet(f"{folder}/version=1")
-    current = spark.read.parquet(f"{folder}/version=1")
-    again = patients.merge_into_current_state(current, records)
-    again.write.mode("errorifexists").parquet(f"{folder}/version=2")
-    state = spark.read.parquet(f"{folder}/version=2")
-    return state.select("record_id", "updated_at", "date_died", "icu", patients.deceased("date_died").alias("died"))
+    state = patients.merge_into_current_state(None, _patients(spark, tables_dir))
+    state.write.mode("errorifexists").parquet(folder)
+    current = spark.read.parquet(folder)
+    return current.select("record_id", "updated_at", "date_died", "icu", patients.deceased("date_died").alias("died"))

@@ -87,3 +87,17 @@ def test_country_mean_ignores_null_percentages(spark):
                                "country string, percentage double")
     got = {r.country: r.mean_percentage for r in positivity.country_mean_percentage(df).collect()}
     assert got == {"A": 15.0, "B": None, "A ": 5.0}
+
+
+def test_current_state_merge_is_idempotent_and_newest_wins(spark):
+    cols = "record_id string, updated_at timestamp_ntz, date_died string, icu string"
+    t1, t2 = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    first = spark.createDataFrame([("a", t1, "9999-99-99", "2"), ("a", t1, "9999-99-99", "2"),
+                                   ("b", t1, "2020-05-01", "1")], cols)
+    later = spark.createDataFrame([("a", t2, "2021-01-20", "1"), ("b", t1, "2020-05-01", "1")], cols)
+    state = patients.merge_into_current_state(None, first)
+    merged = patients.merge_into_current_state(state, later)
+    again = patients.merge_into_current_state(merged, later)
+    rows = sorted(tuple(r) for r in merged.collect())
+    assert rows == [("a", t2, "2021-01-20", "1"), ("b", t1, "2020-05-01", "1")]
+    assert sorted(tuple(r) for r in again.collect()) == rows
