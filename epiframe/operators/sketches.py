@@ -11,15 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# log2 of the number of HyperLogLog buckets: 2^14 buckets give about 0.8% relative standard error,
-# and small counts are kept as exact lists of hash coupons.
-HLL_LG_K = 14
+# log2 of the theta sketch's nominal entries: a key with fewer than 2^14 distinct values is counted
+# exactly (every 64-bit hash is kept); beyond that the relative standard error is about 0.8%.
+THETA_LG_NOM = 14
 
 
-def approx_distinct_by_key(df: DataFrame, key: str, value: str, name: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated number of distinct non-NULL values per key (HyperLogLog sketch per key)."""
-    sketch = F.hll_sketch_agg(F.col(value), lg_k)
-    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(name))
+def approx_distinct_by_key(df: DataFrame, key: str, value: str, name: str, lg_nom: int = THETA_LG_NOM) -> DataFrame:
+    """Estimated number of distinct non-NULL values per key (one theta sketch per key).
+
+    The sketch's memory is bounded by its nominal entries however many rows or values a key has,
+    and sketches of partitions are merged after the shuffle.  Values are prefixed with one fixed
+    character before hashing because the sketch skips empty strings, which are ordinary values here.
+    """
+    sketch = F.theta_sketch_agg(F.concat(F.lit("v"), F.col(value).cast("string")), lg_nom)
+    return df.groupBy(key).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias(name))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float],

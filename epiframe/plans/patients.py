@@ -275,7 +275,7 @@ def approx_age_quantiles_deceased(patient_records: DataFrame) -> DataFrame:
 
 
 def approx_records_per_unit(patient_records: DataFrame) -> DataFrame:
-    """Estimated distinct record_id values per medical unit (HyperLogLog sketch per unit)."""
+    """Estimated distinct record_id values per medical unit (theta sketch per unit)."""
     return approx_distinct_by_key(patient_records, "unit_id", "record_id", "records")
 
 
