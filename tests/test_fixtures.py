@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from epiframe.plans import cases, patients, positivity, procurement, regions
 
