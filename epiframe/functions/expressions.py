@@ -88,3 +88,25 @@ def plain_decimal_text(value: Column) -> Column:
     """
     text = value.cast("double").try_cast("decimal(38,18)").cast("string")
     return F.when(value.isNotNull(), F.regexp_replace(text, r"(\.[0-9]*?[0-9])0+$", "$1"))
+
+
+# Zone-less timestamps in the tables are UTC wall-clock times.  These conversions go through epoch
+# microseconds with zone-free arithmetic, so they give the same instants in any session time zone.
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since the epoch of a zone-less UTC timestamp."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), c.cast("timestamp_ntz"))
+
+
+def ntz_to_instant(ts: str | Column) -> Column:
+    """A zone-less UTC timestamp as a zoned instant (what watermarks and windows need)."""
+    return F.timestamp_micros(ntz_epoch_micros(ts))
+
+
+def instant_to_ntz(instant: Column) -> Column:
+    """A zoned instant as a zone-less UTC timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiframe.functions.expressions import ntz_epoch_micros
 from epiframe.operators.aggregates import mean_by_key
 from epiframe.operators.dedup import distinct_rows, one_per_key
 
@@ -61,8 +62,7 @@ WHERE percentage IS NOT NULL AND (percentage < 0 OR percentage > 100 OR
 
 def late_samples(positivity_samples: DataFrame) -> DataFrame:
     """Distinct samples that reached the feed more than an hour after they were taken."""
-    delay = (F.unix_micros(F.col("arrived_at").cast("timestamp"))
-             - F.unix_micros(F.col("sampled_at").cast("timestamp")))
+    delay = ntz_epoch_micros("arrived_at") - ntz_epoch_micros("sampled_at")
     rows = one_per_key(positivity_samples.select("sample_id", "country", "sampled_at", "arrived_at"), ["sample_id"])
     return (rows.withColumn("_delay_us", delay)
             .where(F.col("_delay_us") > LATE_AFTER_SECONDS * 1_000_000)

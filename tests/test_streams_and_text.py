@@ -32,3 +32,25 @@ def test_region_text_format(spark, data_root):
     lines = [r.line for r in jobs.region_averages_text(spark, f"{data_root}/sf0.01").collect()]
     assert len(lines) == 21
     assert all(line.startswith("(") and line.endswith("])") and ",[" in line for line in lines)
+
+
+def test_windows_do_not_depend_on_session_zone(spark, data_root):
+    from epiframe.plans.positivity import late_samples
+    from epiframe.sources.tables import read_table
+    from epiframe.streaming.windows import country_mean_windows
+
+    samples = read_table(spark, f"{data_root}/sf0.001", "positivity_samples")
+
+    def snapshot():
+        windows = sorted(tuple(r) for r in country_mean_windows(samples, watermark=None).collect())
+        late = sorted(tuple(r) for r in late_samples(samples).collect())
+        return windows, late
+
+    utc = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        other = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert utc == other
