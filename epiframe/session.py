@@ -22,7 +22,9 @@ def build_session(app_name: str = "epiframe", master: str | None = None,
     Timestamps in the tables carry no zone and are read as UTC, so the session zone is pinned to
     UTC.  Adaptive execution re-plans joins and shuffles from runtime sizes: small sides are
     broadcast only when their measured size is under the threshold, skewed shuffle partitions are
-    split, and many small shuffle partitions are coalesced.
+    split, and many small shuffle partitions are coalesced.  Streaming state (windows, per-record
+    state, de-duplication keys) is kept in RocksDB on the executors' local disks, off the JVM heap,
+    with changelog checkpoints in the shared folder.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +35,9 @@ def build_session(app_name: str = "epiframe", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:

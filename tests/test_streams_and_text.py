@@ -54,3 +54,39 @@ def test_windows_do_not_depend_on_session_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert utc == other
+
+
+def _restarted(spark, data_root, table, ts, run):
+    """Feed a table in two arrival-ordered halves, running the stream after each from one checkpoint."""
+    from epiframe.session import new_work_folder
+    from epiframe.sources.tables import read_table
+    from epiframe.streaming.replay import feed_bounds, write_feed_slice
+
+    out = new_work_folder(spark, "restart-test")
+    rows = read_table(spark, f"{data_root}/odd", table)
+    for lo, hi in feed_bounds(rows, ts, 2):
+        write_feed_slice(rows, ts, f"{out}/feed", lo, hi)
+        stream = spark.readStream.schema(rows.schema).parquet(f"{out}/feed")
+        run(stream, out, f"{out}/checkpoint")
+    return rows, out
+
+
+def test_distinct_procurements_survive_a_restart(spark, data_root):
+    from epiframe.streaming import stateful
+
+    cols = ["supply_id", "category", "quantity", "amount"]
+    rows, out = _restarted(spark, data_root, "procurements", "received_at",
+                           lambda s, o, c: stateful.run_distinct(s, "supply_id", cols, o, c))
+    written = spark.read.parquet(f"{out}/rows")
+    assert written.count() == written.select("supply_id").distinct().count() == rows.select("supply_id").distinct().count()
+
+
+def test_latest_province_totals_survive_a_restart(spark, data_root):
+    from epiframe.plans.cases import latest_province_totals
+    from epiframe.streaming import stateful
+    from epiframe.streaming.sinks import newest_per_key
+
+    rows, out = _restarted(spark, data_root, "province_reports", "reported_at",
+                           lambda s, o, c: stateful.run_upserts(stateful.latest_province_updates(s), o, c))
+    got = sorted(tuple(r) for r in newest_per_key(spark, f"{out}/rows", ["province"]).collect())
+    assert got == sorted(tuple(r) for r in latest_province_totals(rows).collect())
