@@ -171,3 +171,21 @@ DROP_CELL_FAMILY_SQL = """
 SELECT family, COUNT(*) AS rows, COUNT(DISTINCT (row_key, qualifier)) AS cells
 FROM result_cells WHERE family <> 'notes' GROUP BY family
 """
+
+
+def retrieve_result(cells: DataFrame, row_key: str | None = None, qualifiers: list[str] | None = None,
+                    family: str = "result") -> DataFrame:
+    """Published results read back at their newest versions.
+
+    Without ``qualifiers``: long rows ``(row_key, qualifier, value)``.  With ``qualifiers``: one row
+    per row key and one column per listed qualifier (a pivot over a fixed column list, so the plan
+    does not first collect the distinct qualifiers).
+    """
+    rows = cells.where(F.col("family") == family)
+    if row_key is not None:
+        rows = rows.where(F.col("row_key") == row_key)
+    newest = latest_cells(rows)
+    if not qualifiers:
+        return newest.select("row_key", "qualifier", "value")
+    return (newest.where(F.col("qualifier").isin(qualifiers))
+            .groupBy("row_key").pivot("qualifier", qualifiers).agg(F.first("value")))

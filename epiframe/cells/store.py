@@ -120,6 +120,12 @@ class CellStore:
         self._append_log(seq, "put", None)
         return version
 
+    def add_family(self, family: str) -> None:
+        """Declare a family.  Families are partitions of the cell table, so this only records the
+        event; cells written to the family afterwards are visible, earlier dropped ones are not."""
+        self.create()
+        self._append_log(self._next_seq(), "add_family", family)
+
     def drop_family(self, family: str) -> None:
         """Hide every cell of ``family`` written so far; later writes to it start afresh."""
         self.create()

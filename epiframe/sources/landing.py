@@ -140,7 +140,7 @@ def landing_file_audit(lines: DataFrame) -> DataFrame:
 def project_fields(classified: DataFrame, layout: Layout, keep: Iterable[str] = ("line_id",)) -> DataFrame:
     """Typed columns of the valid lines of one layout, picked by position."""
     cols = [F.col(c) for c in keep]
-    cols += [F.get(F.col("fields"), pos).cast(typ).alias(name) for pos, name, typ in layout.fields]
+    cols += [F.get(F.col("fields"), pos).try_cast(typ).alias(name) for pos, name, typ in layout.fields]
     return classified.where((F.col("source") == layout.name) & (F.col("outcome") == GOOD)).select(*cols)
 
 
@@ -226,3 +226,41 @@ SELECT line_id, f[1] AS supplier, f[6] AS category, CAST(f[18] AS BIGINT) AS qua
        CAST(f[20] AS DOUBLE) AS amount
 FROM ({_classified_sql()}) WHERE source = 'supplies' AND outcome = 'good'
 """
+
+
+def read_landing_files(spark, path: str, source: str, stream: bool = False) -> DataFrame:
+    """Raw comma-separated files of one layout as landing lines.
+
+    Columns follow the landing table: ``line_id`` (unique, not consecutive), ``source``,
+    ``file_name``, ``line_no`` (NULL: the text reader does not number lines), ``line`` and
+    ``arrived_at`` (the file's modification time).  With ``stream=True`` the folder is read as a
+    stream of new files.
+    """
+    reader = spark.readStream if stream else spark.read
+    raw = reader.format("text").load(path)
+    return raw.select(F.monotonically_increasing_id().alias("line_id"), F.lit(source).alias("source"),
+                      F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
+                      F.col("value").alias("line"),
+                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
+
+
+def read_delimited(spark, path: str, layout: Layout, header: str | None = None,
+                   keep: Iterable[str] = ("file_name",)) -> tuple[DataFrame, DataFrame]:
+    """Read a file or folder of comma-separated lines into ``(typed valid rows, quarantined lines)``.
+
+    Quotes have no meaning.  For a layout with a header, every line equal to ``header`` is dropped
+    wherever it occurs; without ``header`` the first line of the input (its first file) is taken.
+    """
+    lines = read_landing_files(spark, path, layout.name)
+    headers = spark.createDataFrame([], "source string, header string")
+    if layout.has_header:
+        text = header
+        if text is None:
+            first = spark.read.text(path).limit(1).collect()
+            text = first[0]["value"] if first else None
+        if text is not None:
+            headers = spark.createDataFrame([(layout.name, text.lstrip(BOM))], "source string, header string")
+    classified = classify_lines(lines, headers, {layout.name: layout})
+    quarantined = (classified.where(F.col("outcome") == BAD)
+                   .select("line_id", "source", "file_name", "line_no", "reason", "line"))
+    return project_fields(classified, layout, keep), quarantined

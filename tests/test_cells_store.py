@@ -47,3 +47,13 @@ def test_put_cells_report_writes_newest(spark, data_root):
     base = spark.read.parquet(f"{data_root}/sf0.01/result_cells.parquet").agg(F.max("version")).first()[0]
     assert rows and all(r.version > base for r in rows)
     assert len({r.row_key for r in rows}) == len(rows)
+
+
+def test_retrieve_result_pivots_fixed_qualifiers(spark):
+    df = spark.createDataFrame(
+        [("Masks", "result", "supplier", "Alfa", 2), ("Masks", "result", "quantity", "250", 2),
+         ("Masks", "result", "supplier", "Beta", 1), ("Gloves", "result", "supplier", "Gamma", 1)],
+        "row_key string, family string, qualifier string, value string, version bigint")
+    wide = {r.row_key: (r.supplier, r.quantity) for r in ops.retrieve_result(df, None, ["supplier", "quantity"]).collect()}
+    assert wide == {"Masks": ("Alfa", "250"), "Gloves": ("Gamma", None)}
+    assert ops.retrieve_result(df, "Gloves").count() == 1

@@ -67,3 +67,19 @@ def test_audit_counts_add_up(spark, data_root):
     for r in audit:
         assert r.header_lines + r.empty_lines + r.bad_lines + r.good_lines == r.total_lines
     assert SUPPLIES.min_fields == 20
+
+
+def test_read_delimited_files_with_repeated_headers(spark):
+    from epiframe.session import new_work_folder
+    from epiframe.sources.layouts import REGION_DAILY
+
+    # Invented bulletin lines: a header with a byte-order mark, a repeat mid-file, a short line.
+    header = "data,stato,codice,ts,regione,lat,long,ric,ter,tot,iso,pos,nuovi,guariti,decessi"
+    good = "2020-03-01T17:00:00,IT,1,x,North,1.0,2.0,10,2,12,30,42,8,0,1"
+    text = ["\ufeff" + header, good, header, good.replace("North", "South"), "2020,IT,1", ""]
+    folder = new_work_folder(spark, "delimited-test")
+    spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(folder)
+    rows, bad = landing.read_delimited(spark, folder, REGION_DAILY)
+    assert sorted(r.region for r in rows.collect()) == ["North", "South"]
+    assert [r.reason for r in bad.collect()] == ["short"]
+    assert rows.where("hospitalized = 10").count() == 2
