@@ -79,9 +79,10 @@ def rate_per_period(df: DataFrame, key: str, flows: dict[str, str], counters: di
     """Per key: each flow's sum and each counter's latest value, divided by one global period count.
 
     The period count is the whole table's row count integer-divided by ``rows_per_period``; it is
-    not corrected for keys with missing periods.  It is derived from the per-key row counts of the
-    same aggregate, so the table is scanned once; the final window runs over one row per key.
-    A period count of 0 gives NULL.  ``flows`` and ``counters`` map output names to input columns.
+    not corrected for keys with missing periods.  It is summed from the per-key row counts of the
+    same aggregate, so the table is scanned and shuffled once; the summing window runs over one row
+    per key (regions), not over the table's rows.  A period count of 0 gives NULL.  ``flows`` and
+    ``counters`` map output names to input columns.
     """
     aggs = [F.sum(F.col(src)).alias(f"_sum_{name}") for name, src in flows.items()]
     aggs += [F.max(F.struct(F.col(order_by), F.col(src))).getField(src).alias(f"_last_{name}")

@@ -38,14 +38,13 @@ def downward_revisions(df: DataFrame, keys: Sequence[str], day: str, value: str)
 def panel_gaps(df: DataFrame, entity: str, day: str) -> DataFrame:
     """Entity-days with no row, over every day from the least to the greatest day of the table.
 
-    One row per entity carries the table-wide span (a window over the per-entity rows, whose count
-    is the number of entities) and is exploded into its expected days; the observed entity-days are
-    anti-joined away.  Work grows with entities x days, the size of the panel itself.
+    Each entity's row is exploded into the table-wide span of days (two scalar subqueries over the
+    per-entity bounds) and the observed entity-days are anti-joined away.  Work grows with
+    entities x days, the size of the panel itself.
     """
     per_entity = df.groupBy(entity).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-    everyone = Window.partitionBy()
-    spans = per_entity.select(entity, F.min("_lo").over(everyone).alias("_lo"),
-                              F.max("_hi").over(everyone).alias("_hi"))
-    expected = spans.select(entity, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(day))
+    lo = per_entity.agg(F.min("_lo")).scalar()
+    hi = per_entity.agg(F.max("_hi")).scalar()
+    expected = per_entity.select(entity, F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias(day))
     observed = df.select(F.col(entity), F.col(day)).distinct()
     return expected.join(observed, [entity, day], "left_anti")
