@@ -181,3 +181,25 @@ FREQUENT_SUPPLIERS_SQL = """
 SELECT supplier, COUNT(*) AS lines FROM procurements WHERE supplier IS NOT NULL GROUP BY supplier
 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM procurements WHERE supplier IS NOT NULL)
 """
+
+
+def supplier_price_outliers(procurements: DataFrame, fence: float = 3.0) -> DataFrame:
+    """Purchase lines whose unit price lies far outside their category's usual range.
+
+    Per exact category and unit, the quartiles of unit price over distinct purchase lines come
+    from a mergeable quantile sketch (bounded memory however large the category); a line is an
+    outlier when its price is below Q1 - fence x IQR or above Q3 + fence x IQR.  The per-category
+    bounds are one row per (category, unit) and are joined back to the lines.
+    """
+    lines = (distinct_procurements(procurements.select("supply_id", "supplier", "category", "unit", "unit_price",
+                                                       "channel"))
+             .where((F.col("channel") == "purchase") & F.col("unit_price").isNotNull()))
+    quartiles = (lines.groupBy("category", "unit")
+                 .agg(F.percentile_approx("unit_price", [0.25, 0.75], 10000).alias("_q"), F.count(F.lit(1)).alias("lines"))
+                 .select("category", "unit", "lines", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    iqr = F.col("q3") - F.col("q1")
+    bounds = quartiles.select("category", "unit", "lines", "q1", "q3",
+                              (F.col("q1") - F.lit(fence) * iqr).alias("low"), (F.col("q3") + F.lit(fence) * iqr).alias("high"))
+    return (lines.join(bounds, ["category", "unit"])
+            .where((F.col("unit_price") < F.col("low")) | (F.col("unit_price") > F.col("high")))
+            .select("supply_id", "supplier", "category", "unit", "unit_price", "q1", "q3"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.operators.aggregates import count_periods as count_periods_op
@@ -125,3 +125,33 @@ STACK_REGION_METRICS_SQL = "\nUNION ALL\n".join(
     f"SELECT region, CAST({i + 1} AS INTEGER) AS position, '{metric}' AS metric, {col} AS value "
     f"FROM ({REGION_DAILY_AVERAGES_SQL.replace('ORDER BY region', '')})"
     for i, (metric, col) in enumerate(METRIC_ORDER))
+
+
+def region_rolling_pressure(region_bulletins: DataFrame, days: int = 7) -> DataFrame:
+    """Per region and bulletin day: intensive-care occupancy, new positives, their rolling means over
+    the region's last ``days`` bulletins, and the share of hospitalised patients in intensive care.
+
+    The rolling frame is a window partitioned by region (one row per region and day) ordered by
+    bulletin time, so each region's series is processed in one task of bounded size.
+    """
+    w = Window.partitionBy("region_code").orderBy("reported_at").rowsBetween(-(days - 1), 0)
+    return region_bulletins.select(
+        "region_code", "region_name", F.col("reported_at").cast("date").alias("day"),
+        F.col("intensive_care").cast("bigint").alias("intensive_care"),
+        F.col("new_positives").cast("bigint").alias("new_positives"),
+        F.avg(F.col("intensive_care").cast("double")).over(w).alias("intensive_care_avg7"),
+        F.avg(F.col("new_positives").cast("double")).over(w).alias("new_positives_avg7"),
+        F.when(F.col("total_hospitalized") > 0,
+               F.col("intensive_care").cast("double") / F.col("total_hospitalized").cast("double") * 100.0)
+        .alias("icu_share_pct"))
+
+
+REGION_ROLLING_PRESSURE_SQL = """
+SELECT region_code, region_name, CAST(reported_at AS DATE) AS day, intensive_care, new_positives,
+       AVG(CAST(intensive_care AS DOUBLE)) OVER w AS intensive_care_avg7,
+       AVG(CAST(new_positives AS DOUBLE)) OVER w AS new_positives_avg7,
+       CASE WHEN total_hospitalized > 0
+            THEN CAST(intensive_care AS DOUBLE) / CAST(total_hospitalized AS DOUBLE) * 100.0 END AS icu_share_pct
+FROM region_bulletins
+WINDOW w AS (PARTITION BY region_code ORDER BY reported_at ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""

@@ -67,6 +67,10 @@ def frequent_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return procurement.frequent_suppliers(_procurements(spark, tables_dir))
 
 
+def supplier_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return procurement.supplier_price_outliers(_procurements(spark, tables_dir))
+
+
 # Province reports.
 
 def province_case_series(spark: SparkSession, tables_dir: str, province: str = cases.DEFAULT_PROVINCE) -> DataFrame:
@@ -108,6 +112,10 @@ def region_panel_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.region_panel_gaps(_regions(spark, tables_dir))
 
 
+def region_rolling_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.region_rolling_pressure(_regions(spark, tables_dir))
+
+
 # Patient registry.
 
 def mortality_profile_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:

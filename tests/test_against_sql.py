@@ -28,6 +28,7 @@ BATCH = [
     (batch.latest_region_counters, regions.LATEST_REGION_COUNTERS_SQL, False),
     (batch.stack_region_metrics, regions.STACK_REGION_METRICS_SQL, False),
     (batch.region_panel_gaps, regions.REGION_PANEL_GAPS_SQL, False),
+    (batch.region_rolling_pressure, regions.REGION_ROLLING_PRESSURE_SQL, False),
     (batch.mortality_profile_by_sex, patients.MORTALITY_PROFILE_BY_SEX_SQL, False),
     (batch.mortality_metric_vector, patients.MORTALITY_METRIC_VECTOR_SQL, False),
     (batch.mortality_profile_by_state, patients.MORTALITY_PROFILE_BY_STATE_SQL, False),

@@ -61,3 +61,19 @@ def test_risk_model_held_out_quality(spark, data_root):
 def test_region_clusters_assign_every_region(spark, data_root):
     out = model_reports.region_profile_clusters(spark, f"{data_root}/sf0.01").collect()
     assert len(out) == 21 and {r.cluster for r in out} <= {0, 1, 2}
+
+
+def test_price_outliers_against_exact_quartile_fences(spark, data_root):
+    import numpy as np
+
+    df = read_table(spark, f"{data_root}/odd", "procurements")
+    got = {r.supply_id for r in procurement.supplier_price_outliers(df).collect()}
+    lines = (df.dropDuplicates(["supply_id"]).where((F.col("channel") == "purchase") & F.col("unit_price").isNotNull())
+             .select("supply_id", "category", "unit", "unit_price").toPandas())
+    exact = set()
+    for _, g in lines.groupby(["category", "unit"]):
+        prices = np.sort(g.unit_price.to_numpy())
+        q1, q3 = np.quantile(prices, 0.25, method="inverted_cdf"), np.quantile(prices, 0.75, method="inverted_cdf")
+        far = g[(g.unit_price < q1 - 3 * (q3 - q1)) | (g.unit_price > q3 + 3 * (q3 - q1))]
+        exact |= set(far.supply_id)
+    assert got == exact
