@@ -8,7 +8,7 @@ from epiframe.reports import batch, cells, jobs, landing, streams
 from epiframe.sources import landing as landing_sql
 from epiframe.streaming import stateful as stateful_sql
 from epiframe.streaming import windows as window_sql
-from oracle_util import assert_same_rows, duck
+from sql_check import assert_same_rows, duck
 
 BATCH = [
     (batch.top_supplier_per_category, procurement.TOP_SUPPLIER_PER_CATEGORY_SQL, True),
