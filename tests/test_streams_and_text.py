@@ -90,3 +90,31 @@ def test_latest_province_totals_survive_a_restart(spark, data_root):
                            lambda s, o, c: stateful.run_upserts(stateful.latest_province_updates(s), o, c))
     got = sorted(tuple(r) for r in newest_per_key(spark, f"{out}/rows", ["province"]).collect())
     assert got == sorted(tuple(r) for r in latest_province_totals(rows).collect())
+
+
+def test_event_time_watermark_drops_only_rows_later_than_an_hour(spark):
+    import datetime as dt
+
+    from epiframe.session import new_work_folder
+    from epiframe.streaming.sinks import run_to_end
+    from epiframe.streaming.windows import event_time_positivity
+
+    # Invented samples: batch 1 moves event time to 12:00; batch 2 brings one sample 30 minutes
+    # behind (kept) and one three hours behind (dropped), then a sample that closes the windows.
+    schema = "country string, percentage double, sampled_at timestamp_ntz"
+    t = dt.datetime(2020, 8, 4, 12, 0)
+    out = new_work_folder(spark, "watermark-test")
+    batches = [[("A", 10.0, t)],
+               [("A", 20.0, t - dt.timedelta(minutes=30)), ("A", 99.0, t - dt.timedelta(hours=3))],
+               [("A", 1.0, t + dt.timedelta(hours=5))]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{out}/feed")
+        stream = spark.readStream.schema(schema).parquet(f"{out}/feed")
+        q = (event_time_positivity(stream).writeStream.outputMode("append").format("parquet")
+             .option("path", f"{out}/windows").option("checkpointLocation", f"{out}/checkpoint")
+             .trigger(availableNow=True).start())
+        run_to_end(q)
+    got = {(r.window_start.hour, r.window_start.minute): r.mean_percentage
+           for r in spark.read.parquet(f"{out}/windows").collect()}
+    assert got.get((11, 30)) == 20.0 and got.get((12, 0)) == 10.0
+    assert (9, 0) not in got
