@@ -40,17 +40,17 @@ def sex_label(sex: str | Column = "sex", other: str | None = None) -> Column:
 
 def count_where(predicate: Column) -> Column:
     """Number of rows where ``predicate`` holds (NULL counts as false)."""
-    return F.sum(F.when(predicate, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+    return F.count_if(predicate)
 
 
 def percent(part: Column, whole: Column) -> Column:
     """``(part / whole) * 100`` in that order, as a double; NULL when ``whole`` is 0."""
-    return F.when(whole != 0, (part.cast("double") / whole.cast("double")) * F.lit(100.0))
+    return F.try_divide(part.cast("double"), whole.cast("double")) * 100.0
 
 
 def safe_divide(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, NULL when the denominator is 0 or NULL."""
-    return F.when(denominator != 0, numerator.cast("double") / denominator.cast("double"))
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
 def date_before_t(text: str | Column) -> Column:
