@@ -13,7 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.functions.expressions import DATE_PATTERN, is_decimal_text, is_integer_text
 from epiframe.operators.joins import broadcast_if_small
 from epiframe.sources.layouts import LAYOUTS, Layout
 
@@ -49,19 +48,43 @@ def layout_headers(lines: DataFrame, sources: Iterable[str] | None = None) -> Da
             .select("source", strip_bom(F.col("line")).alias("header")).distinct())
 
 
-def _field_failure(fields: Column, layout: Layout) -> Column:
-    """Reason a line of ``layout`` with enough fields fails, or NULL when it is valid."""
-    bad_number = F.lit(False)
-    for i in layout.integer_fields:
-        bad_number = bad_number | ~F.coalesce(is_integer_text(F.get(fields, i)), F.lit(False))
-    for i in layout.decimal_fields:
-        bad_number = bad_number | ~F.coalesce(is_decimal_text(F.get(fields, i)), F.lit(False))
-    bad_date = F.lit(False)
-    for i in layout.date_fields:
-        head = F.substring_index(F.get(fields, i), "T", 1)
-        parsed = F.try_to_timestamp(head, F.lit("yyyy-MM-dd"))
-        bad_date = bad_date | ~(head.rlike(DATE_PATTERN) & parsed.isNotNull())
-    return F.when(bad_number, F.lit(NUMBER)).when(bad_date, F.lit(DATE))
+# Validity checks of single fields, as Spark SQL over the split ``fields`` array (``get`` gives
+# NULL past the end).  The decimal point is written as a class so no escape is needed.
+_SQL_INTEGER = "^[+-]?[0-9]+$"
+_SQL_DECIMAL = "^[+-]?[0-9]+([.][0-9]+)?$"
+_SQL_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def _valid_integer_sql(i: int) -> str:
+    f = f"get(fields, {i})"
+    return f"coalesce({f} RLIKE '{_SQL_INTEGER}' AND try_cast({f} AS BIGINT) IS NOT NULL, false)"
+
+
+def _valid_decimal_sql(i: int) -> str:
+    return f"coalesce(get(fields, {i}) RLIKE '{_SQL_DECIMAL}', false)"
+
+
+def _valid_date_sql(i: int) -> str:
+    head = f"substring_index(get(fields, {i}), 'T', 1)"
+    return f"coalesce({head} RLIKE '{_SQL_DATE}' AND try_to_timestamp({head}, 'yyyy-MM-dd') IS NOT NULL, false)"
+
+
+def failure_reason_sql(layouts: dict[str, Layout]) -> str:
+    """One CASE expression giving 'short', 'number', 'date' or NULL for a line of any layout.
+
+    Built as a single SQL expression so a plan over many layouts costs one expression to build.
+    """
+    minimum = " ".join(f"WHEN '{name}' THEN {lay.min_fields}" for name, lay in layouts.items())
+    branches = [f"WHEN size(fields) < CASE source {minimum} END THEN '{SHORT}'"]
+    for name, lay in layouts.items():
+        numbers = [_valid_integer_sql(i) for i in lay.integer_fields]
+        numbers += [_valid_decimal_sql(i) for i in lay.decimal_fields]
+        if numbers:
+            branches.append(f"WHEN source = '{name}' AND NOT ({' AND '.join(numbers)}) THEN '{NUMBER}'")
+        if lay.date_fields:
+            dates = " AND ".join(_valid_date_sql(i) for i in lay.date_fields)
+            branches.append(f"WHEN source = '{name}' AND NOT ({dates}) THEN '{DATE}'")
+    return "CASE " + " ".join(branches) + " END"
 
 
 def classify_lines(lines: DataFrame, headers: DataFrame | None = None,
@@ -81,25 +104,13 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None,
     marked = cleaned.join(
         lookup,
         (F.col("source") == F.col("_h_source")) & (F.col("clean") == F.col("_h_text")), "left")
-    fields = split_fields(F.col("clean"))
-    n = F.size(fields)
-    minimum = None
-    failure = None
-    for name, layout in layouts.items():
-        is_src = F.col("source") == name
-        minimum = (F.when(is_src, F.lit(layout.min_fields)) if minimum is None
-                   else minimum.when(is_src, F.lit(layout.min_fields)))
-        check = _field_failure(fields, layout)
-        failure = F.when(is_src, check) if failure is None else failure.when(is_src, check)
-    reason = F.when(n < minimum, F.lit(SHORT)).otherwise(failure)
-    outcome = (F.when(F.col("clean") == "", F.lit(EMPTY))
-               .when(F.coalesce(F.col("_is_header"), F.lit(False)), F.lit(HEADER))
-               .when(reason.isNotNull(), F.lit(BAD))
-               .otherwise(F.lit(GOOD)))
-    out = (marked.withColumn("fields", fields)
+    outcome = F.expr(f"CASE WHEN clean = '' THEN '{EMPTY}' WHEN coalesce(_is_header, false) THEN '{HEADER}' "
+                     f"WHEN _reason IS NOT NULL THEN '{BAD}' ELSE '{GOOD}' END")
+    out = (marked.withColumn("fields", split_fields(F.col("clean")))
+           .withColumn("_reason", F.expr(failure_reason_sql(layouts)))
            .withColumn("outcome", outcome)
-           .withColumn("reason", F.when(F.col("outcome") == BAD, reason)))
-    return out.drop("_h_source", "_h_text", "_is_header")
+           .withColumn("reason", F.expr(f"CASE WHEN outcome = '{BAD}' THEN _reason END")))
+    return out.drop("_h_source", "_h_text", "_is_header", "_reason")
 
 
 def quarantine_bad_lines(lines: DataFrame, headers: DataFrame | None = None,
