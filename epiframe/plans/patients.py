@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.expressions import (DATE_PATTERN, NO_DEATH_SENTINEL, count_where, deceased,
-                                            flag_set, percent, sex_label)
+                                            percent, sex_label)
 from epiframe.operators.aggregates import collect_metric_vector, flag_prevalence_columns
 from epiframe.operators.dedup import consecutive_changes, distinct_rows, latest_by_key
 from epiframe.operators.sketches import approx_distinct_by_key, approx_quantiles
@@ -195,19 +195,18 @@ GROUP BY 1, 2
 def comorbidity_pairs_deceased(patient_records: DataFrame) -> DataFrame:
     """How often each pair of conditions occurs together among the current deceased.
 
-    One aggregate computes all 28 pair counts as columns (no per-row explosion), then the single
-    result row is reshaped to one row per pair.
+    One aggregate computes all 28 pair counts as columns (no per-row explosion), then a ``stack``
+    generator reshapes the single result row into one row per pair.
     """
     cur = _current(patient_records, ["date_died", *COMORBIDITIES]).where(deceased("date_died"))
     pairs = list(combinations(COMORBIDITIES, 2))
     aggs = [F.count(F.lit(1)).alias("_deceased")]
-    aggs += [count_where(flag_set(a) & flag_set(b)).alias(f"{a}__{b}") for a, b in pairs]
+    aggs += [F.expr(f"count_if({a} <=> '1' AND {b} <=> '1')").alias(f"{a}__{b}") for a, b in pairs]
     wide = cur.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(a).alias("condition_a"), F.lit(b).alias("condition_b"),
-                                 F.col(f"{a}__{b}").alias("patients")) for a, b in pairs])
-    return (wide.select("_deceased", F.explode(entries).alias("e"))
-            .select("e.condition_a", "e.condition_b", "e.patients",
-                    percent(F.col("e.patients"), F.col("_deceased")).alias("pct"))
+    entries = ", ".join(f"'{a}', '{b}', {a}__{b}" for a, b in pairs)
+    long = wide.select("_deceased", F.expr(f"stack({len(pairs)}, {entries}) AS (condition_a, condition_b, patients)"))
+    return (long.select("condition_a", "condition_b", "patients",
+                        percent(F.col("patients"), F.col("_deceased")).alias("pct"))
             .where(F.col("patients") > 0))
 
 
