@@ -26,7 +26,9 @@ from epiframe.llm.arrays import SPACED, mixed, powers, prefix_hashes, run_minimu
 from epiframe.llm.repeats import Windows, covered_windows, removed_units, span_arrays, with_spans
 
 WINDOW = 13
-ROUNDS = 3
+ROUNDS = 2
+#: Words that a key's symbol may depend on; the fewer, the more neighbouring windows share the key.
+CONTEXT = 7
 _PAIR, _RUN = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
 
@@ -78,19 +80,20 @@ class Symbols:
         self._joined(~second, names, low, high)
 
 
-def window_keys(words: np.ndarray, first: np.ndarray, width: int = WINDOW, rounds: int = ROUNDS) -> np.ndarray:
-    """For each window the name of the highest symbol that its own words determine."""
+def window_keys(words: np.ndarray, first: np.ndarray, width: int = WINDOW, rounds: int = ROUNDS, context: int = CONTEXT) -> np.ndarray:
+    """For each window the highest symbol that its own words determine, named with all words it depends on."""
     n = max(0, len(words) - width + 1)
     keys = np.zeros(n, np.uint64)
     if not n:
         return keys
-    symbols = Symbols(words, first)
+    symbols, sums = Symbols(words, first), word_sums(words)
     for turn in range(1, rounds + 1):
         symbols.name_runs()
         symbols.name_pairs(turn)
-        short = symbols.high - symbols.low <= width
-        level = (mixed(symbols.names[short]) >> np.uint64(3)) | np.uint64(turn) << np.uint64(61)
-        start, room = symbols.high[short] - width, width - (symbols.high - symbols.low)[short] + 1
+        short = symbols.high - symbols.low <= context
+        low, high = symbols.low[short], symbols.high[short]
+        level = (span_hashes(sums, low, high) >> np.uint64(3)) | np.uint64(turn) << np.uint64(61)
+        start, room = high - width, width - (high - low) + 1
         for k in range(int(room.max(initial=0))):
             at = start + k
             fits = (k < room) & (at >= 0) & (at < n)
@@ -98,12 +101,18 @@ def window_keys(words: np.ndarray, first: np.ndarray, width: int = WINDOW, round
     return np.where(keys > 0, keys, run_minimum(mixed(words), width) >> np.uint64(3))
 
 
+def word_sums(words: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hashes`` gets the hash of any run of words."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers(len(words)), out=sums[1:])
+    return sums
+
+
 def word_windows(data: np.ndarray, bounds: np.ndarray) -> Windows:
     starts, ends, first = word_spans(data, bounds, SPACED)
     words = span_hashes(prefix_hashes(data), starts, ends)
     keys = window_keys(words, first)
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * powers(len(words)), out=sums[1:])
+    sums = word_sums(words)
     return Windows(first, keys, window_starts(first, WINDOW, len(keys)), lambda start, end: span_hashes(sums, start, end))
 
 
