@@ -78,8 +78,9 @@ def province_series_wide(cells: DataFrame, family: str = "result") -> DataFrame:
     many versions the row's cells carry.
     """
     dated = cells.where((F.col("family") == family) & date_qualifier(F.col("qualifier")).isNotNull())
-    newest = latest_cells(dated).where(F.col("value").isNotNull())
-    entries = F.array_sort(F.collect_list(F.struct(F.col("qualifier"), F.col("value"))))
+    newest = latest_cells(dated)
+    # A row key whose newest values are all NULL keeps its row, with an empty map.
+    entries = F.array_sort(F.collect_list(F.when(F.col("value").isNotNull(), F.struct(F.col("qualifier"), F.col("value")))))
     return (newest.groupBy("row_key").agg(entries.alias("_e"))
             .select("row_key", F.size("_e").cast("bigint").alias("dates"), F.map_from_entries("_e").alias("series")))
 

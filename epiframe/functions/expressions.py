@@ -12,11 +12,8 @@ FLAG_YES = "1"
 # Sex codes of the registry and the cohort labels they map to.
 SEX_LABELS = {"1": "male", "2": "female"}
 
-# Optionally signed integer and optionally signed decimal, no spaces.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Date written as YYYY-MM-DD.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def deceased(date_died: str | Column = "date_died") -> Column:
@@ -63,16 +60,6 @@ def date_before_t(text: str | Column) -> Column:
     return F.when(head.rlike(DATE_PATTERN), F.try_to_timestamp(head, F.lit("yyyy-MM-dd")).cast("date"))
 
 
-def is_integer_text(text: Column) -> Column:
-    """Optionally signed digits that fit a 64-bit integer."""
-    return text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull()
-
-
-def is_decimal_text(text: Column) -> Column:
-    """Optionally signed digits with an optional fraction, no spaces or exponent."""
-    return text.rlike(DECIMAL_PATTERN)
-
-
 def java_double_text(value: Column) -> Column:
     """Shortest text that reads back to the same double, with at least one fractional digit and
     scientific notation from 10^7 up (``1299200.0``, ``3.4E7``): the JVM's rendering of a double."""
@@ -81,13 +68,20 @@ def java_double_text(value: Column) -> Column:
 
 def plain_decimal_text(value: Column) -> Column:
     """Shortest round-trip digits of a double written without an exponent, keeping at least one
-    fractional digit (``34000000.5``, ``40.0``).
+    fractional digit (``34000000.5``, ``40.0``, ``0.00001``).
 
-    The JVM converts a double to a decimal through its shortest text, so widening to a decimal and
-    stripping the padding zeros keeps exactly those digits.
+    The digits are those of the JVM's text; for numbers that it writes with an exponent, the point is
+    moved.  Infinity and NaN keep their names.
     """
-    text = value.cast("double").try_cast("decimal(38,18)").cast("string")
-    return F.when(value.isNotNull(), F.regexp_replace(text, r"(\.[0-9]*?[0-9])0+$", "$1"))
+    text = value.cast("double").cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mantissa = F.regexp_extract(text, r"^-?([0-9])[.]([0-9]+)E", 1)
+    fraction = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9])[.]([0-9]+)E", 2), r"^0\z", "")
+    power, digits = F.regexp_extract(text, r"E(-?[0-9]+)\z", 1).try_cast("int"), F.concat(mantissa, fraction)
+    after = F.substr(digits, power + 2)
+    large = F.concat(F.rpad(F.left(digits, power + 1), power + 1, F.lit("0")), F.lit("."), F.when(after == "", F.lit("0")).otherwise(after))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power > 0, large).otherwise(small)))
 
 
 # Zone-less timestamps in the tables are UTC wall-clock times.  These conversions go through epoch

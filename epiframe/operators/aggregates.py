@@ -31,11 +31,6 @@ def sum_by_key(df: DataFrame, keys: Sequence[str], values: Sequence[str],
     return df.groupBy(*keys).agg(*aggs)
 
 
-def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
-    """Rows per key, repeats included."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def argmax_by_key(df: DataFrame, key: str, label: str, value: str) -> DataFrame:
     """Per key, the label with the largest positive value and that value.
 
@@ -59,15 +54,6 @@ def latest_by_key_columns(order_by: str, values: Sequence[str]) -> list[Column]:
     return [F.max(F.struct(F.col(order_by), F.col(v))).getField(v).alias(v) for v in values]
 
 
-def last_by_key(df: DataFrame, keys: Sequence[str], order_by: str, values: Sequence[str],
-                last_as: str | None = None) -> DataFrame:
-    """Latest value of each cumulative counter per key (see ``latest_by_key_columns``)."""
-    aggs = latest_by_key_columns(order_by, values)
-    if last_as:
-        aggs.append(F.max(order_by).alias(last_as))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def count_periods(df: DataFrame, rows_per_period: int) -> DataFrame:
     """One row: the table's row count and that count integer-divided by ``rows_per_period``."""
     n = F.count(F.lit(1))
@@ -108,11 +94,6 @@ def flag_prevalence_columns(flags: Sequence[str], total: Column, yes: str = "1",
     return [percent(count_where(flag_set(f, yes)), total).alias(f"{prefix}{f}") for f in flags]
 
 
-def flag_prevalence(df: DataFrame, keys: Sequence[str], flags: Sequence[str], yes: str = "1") -> DataFrame:
-    """``flag_prevalence_columns`` for every key in one aggregate."""
-    return df.groupBy(*keys).agg(*flag_prevalence_columns(flags, F.count(F.lit(1)), yes))
-
-
 def collect_metric_vector(df: DataFrame, key: str, metrics: Sequence[str], name: str = "metrics",
                           optional: dict[str, Column] | None = None) -> DataFrame:
     """Gather wide metric columns into one ordered array per key.

@@ -16,25 +16,6 @@ def filter_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.where(F.col(key) == F.lit(value))
 
 
-def exclude_sentinel(df: DataFrame, column: str, sentinel: str) -> DataFrame:
-    """Drop rows holding the sentinel; every other value, empty and NULL included, stays."""
-    return df.where(~F.col(column).eqNullSafe(F.lit(sentinel)))
-
-
-def label_cohorts(df: DataFrame, column: str, labels: dict[str, str], name: str | None = None) -> DataFrame:
-    """Map codes to cohort names and drop rows with any other code."""
-    expr = None
-    for code, label in labels.items():
-        expr = (F.when(F.col(column) == code, F.lit(label)) if expr is None
-                else expr.when(F.col(column) == code, F.lit(label)))
-    return df.where(F.col(column).isin(list(labels))).withColumn(name or column, expr)
-
-
-def sort_within_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Each key's rows together and in order, duplicates kept, without a global sort."""
-    return df.repartition(key).sortWithinPartitions(key, *order_by)
-
-
 def stack_metrics(df: DataFrame, key: str, metrics: Sequence[tuple[str, str]]) -> DataFrame:
     """Wide metric columns to long rows ``(key, position, metric, value)``, one scan.
 
@@ -45,11 +26,3 @@ def stack_metrics(df: DataFrame, key: str, metrics: Sequence[tuple[str, str]]) -
     return (df.select(key, F.posexplode(entries).alias("pos", "entry"))
             .select(key, (F.col("pos") + 1).cast("int").alias("position"),
                     F.col("entry.metric").alias("metric"), F.col("entry.value").alias("value")))
-
-
-def union_cohorts(*frames: DataFrame) -> DataFrame:
-    """UNION ALL of cohort results whose column lists differ; missing columns become NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

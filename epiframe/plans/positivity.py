@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.expressions import ntz_epoch_micros
 from epiframe.operators.aggregates import mean_by_key
-from epiframe.operators.dedup import distinct_rows, one_per_key
+from epiframe.operators.dedup import one_per_key
 
 # A sample is late when it reaches the feed more than this many seconds after it was taken.
 LATE_AFTER_SECONDS = 3600
@@ -28,7 +28,7 @@ SELECT country, AVG(percentage) AS mean_percentage FROM positivity_samples GROUP
 def country_daily_positivity(positivity_samples: DataFrame) -> DataFrame:
     """Per country and sample date over distinct rows: samples, mean percentage and the pooled
     rate of positives per 100 tests (NULL when no tests)."""
-    rows = distinct_rows(positivity_samples)
+    rows = one_per_key(positivity_samples.select("sample_id", "country", "sample_date", "percentage", "tests", "positives"), ["sample_id"])
     tests = F.sum(F.col("tests").cast("bigint"))
     return (rows.groupBy("country", "sample_date")
             .agg(F.count(F.lit(1)).alias("samples"), F.avg("percentage").alias("mean_percentage"),
@@ -63,9 +63,9 @@ WHERE percentage IS NOT NULL AND (percentage < 0 OR percentage > 100 OR
 def late_samples(positivity_samples: DataFrame) -> DataFrame:
     """Distinct samples that reached the feed more than an hour after they were taken."""
     delay = ntz_epoch_micros("arrived_at") - ntz_epoch_micros("sampled_at")
-    rows = one_per_key(positivity_samples.select("sample_id", "country", "sampled_at", "arrived_at"), ["sample_id"])
-    return (rows.withColumn("_delay_us", delay)
-            .where(F.col("_delay_us") > LATE_AFTER_SECONDS * 1_000_000)
+    late = (positivity_samples.select("sample_id", "country", "sampled_at", "arrived_at", delay.alias("_delay_us"))
+            .where(F.col("_delay_us") > LATE_AFTER_SECONDS * 1_000_000))
+    return (one_per_key(late, ["sample_id"])
             .select("sample_id", "country", "sampled_at", "arrived_at",
                     F.floor(F.col("_delay_us") / 1_000_000).cast("bigint").alias("delay_seconds")))
 

@@ -104,7 +104,7 @@ def publish_results_loader(spark: SparkSession, tables_dir: str) -> DataFrame:
         parsed = read_result_text(spark, path)
         entries = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("q"), F.col("values").alias("v"))
         return (parsed.select(F.col("key").alias("row_key"), F.explode(entries).alias("e"))
-                .where(F.col("e.v").isNotNull())
+                .where(F.col("e.v") != "")
                 .select("row_key", F.col("e.q").alias("qualifier"), F.col("e.v").alias("value")))
 
     leaders = positional(f"{folder}/leaders/text", ["supplier", "quantity"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiframe.session import new_work_folder
 from epiframe.sources import landing
 from epiframe.sources.tables import LANDING_LINES, read_table
 
@@ -13,7 +14,10 @@ def parse_supply_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.quarantine_bad_lines(read_table(spark, tables_dir, LANDING_LINES))
+    """Write the bad lines to a quarantine table of their own and return it."""
+    table = f"{new_work_folder(spark, 'quarantine')}/lines"
+    landing.quarantine_bad_lines(read_table(spark, tables_dir, LANDING_LINES)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,14 +63,6 @@ def shared_folder(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the shared folder and return that folder."""
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{folder}/rdd-checkpoints")
-    return folder
-
-
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/epiframe/{label}-{uuid.uuid4().hex[:12]}"

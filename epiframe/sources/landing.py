@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.operators.joins import broadcast_if_small
@@ -50,23 +50,24 @@ def layout_headers(lines: DataFrame, sources: Iterable[str] | None = None) -> Da
 
 # Validity checks of single fields, as Spark SQL over the split ``fields`` array (``get`` gives
 # NULL past the end).  The decimal point is written as a class so no escape is needed.
-_SQL_INTEGER = "^[+-]?[0-9]+$"
-_SQL_DECIMAL = "^[+-]?[0-9]+([.][0-9]+)?$"
-_SQL_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# They end in \z, as ``$`` would also match before a final line break.
+_SQL_INTEGER = r"^[+-]?[0-9]+\z"
+_SQL_DECIMAL = r"^[+-]?[0-9]+([.][0-9]+)?\z"
+_SQL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _valid_integer_sql(i: int) -> str:
     f = f"get(fields, {i})"
-    return f"coalesce({f} RLIKE '{_SQL_INTEGER}' AND try_cast({f} AS BIGINT) IS NOT NULL, false)"
+    return f"coalesce({f} RLIKE r'{_SQL_INTEGER}' AND try_cast({f} AS BIGINT) IS NOT NULL, false)"
 
 
 def _valid_decimal_sql(i: int) -> str:
-    return f"coalesce(get(fields, {i}) RLIKE '{_SQL_DECIMAL}', false)"
+    return f"coalesce(get(fields, {i}) RLIKE r'{_SQL_DECIMAL}', false)"
 
 
 def _valid_date_sql(i: int) -> str:
     head = f"substring_index(get(fields, {i}), 'T', 1)"
-    return f"coalesce({head} RLIKE '{_SQL_DATE}' AND try_to_timestamp({head}, 'yyyy-MM-dd') IS NOT NULL, false)"
+    return f"coalesce({head} RLIKE r'{_SQL_DATE}' AND try_to_timestamp({head}, 'yyyy-MM-dd') IS NOT NULL, false)"
 
 
 def failure_reason_sql(layouts: dict[str, Layout]) -> str:
@@ -239,20 +240,36 @@ FROM ({_classified_sql()}) WHERE source = 'supplies' AND outcome = 'good'
 """
 
 
-def read_landing_files(spark, path: str, source: str, stream: bool = False) -> DataFrame:
-    """Raw comma-separated files of one layout as landing lines.
+def file_lines(spark, path: str, source: str, stream: bool = False) -> DataFrame:
+    """Lines of raw text files with what is needed to number them, from a folder or a stream of new files."""
+    reader = spark.readStream if stream else spark.read
+    return reader.format("text").load(path).select(
+        F.lit(source).alias("source"), F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
+
 
-    Columns follow the landing table: ``line_id`` (unique, not consecutive), ``source``,
-    ``file_name``, ``line_no`` (NULL: the text reader does not number lines), ``line`` and
-    ``arrived_at`` (the file's modification time).  With ``stream=True`` the folder is read as a
-    stream of new files.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Landing lines with ``line_no`` (from 1 in each file) and ``line_id``, in the order of the files.
+
+    A large file is read in blocks by several tasks.  Lines are numbered within their block, and each
+    block starts after the lines of the blocks before it, so no task sees a whole file.
     """
-    reader = spark.readStream if stream else spark.read
-    raw = reader.format("text").load(path)
-    return raw.select(F.monotonically_increasing_id().alias("line_id"), F.lit(source).alias("source"),
-                      F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
-                      F.col("value").alias("line"),
-                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
+    block, before = ["file_name", "_block"], Window.partitionBy("file_name").orderBy("_block")
+    placed = lines.withColumn("_id", F.monotonically_increasing_id())
+    starts = (lines.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_start", F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n"))
+    return (placed.withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy("_id"))).join(starts, block)
+            .withColumn("line_no", (F.col("_start") + F.col("_rank")).cast("bigint"))
+            .select(F.xxhash64("file_name", "line_no").alias("line_id"), "source", "file_name", "line_no", "line", "arrived_at"))
+
+
+def read_landing_files(spark, path: str, source: str) -> DataFrame:
+    """Raw comma-separated files of one layout as landing lines, ready for the jobs.
+
+    ``line_id`` is a hash of file and line number, and ``arrived_at`` the file's modification time.
+    """
+    return number_lines(file_lines(spark, path, source))
 
 
 def read_delimited(spark, path: str, layout: Layout, header: str | None = None,
@@ -260,17 +277,15 @@ def read_delimited(spark, path: str, layout: Layout, header: str | None = None,
     """Read a file or folder of comma-separated lines into ``(typed valid rows, quarantined lines)``.
 
     Quotes have no meaning.  For a layout with a header, every line equal to ``header`` is dropped
-    wherever it occurs; without ``header`` the first line of the input (its first file) is taken.
+    wherever it occurs; without ``header`` the first line of each file is taken.
     """
     lines = read_landing_files(spark, path, layout.name)
-    headers = spark.createDataFrame([], "source string, header string")
-    if layout.has_header:
-        text = header
-        if text is None:
-            first = spark.read.text(path).limit(1).collect()
-            text = first[0]["value"] if first else None
-        if text is not None:
-            headers = spark.createDataFrame([(layout.name, text.lstrip(BOM))], "source string, header string")
+    if not layout.has_header:
+        headers = spark.createDataFrame([], "source string, header string")
+    elif header is None:
+        headers = layout_headers(lines, [layout.name])
+    else:
+        headers = spark.createDataFrame([(layout.name, header.lstrip(BOM))], "source string, header string")
     classified = classify_lines(lines, headers, {layout.name: layout})
     quarantined = (classified.where(F.col("outcome") == BAD)
                    .select("line_id", "source", "file_name", "line_no", "reason", "line"))

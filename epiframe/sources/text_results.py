@@ -12,10 +12,13 @@ from epiframe.functions.expressions import java_double_text
 
 KEYED, TUPLE = "keyed", "tuple"
 
+# Key, everything up to the last '/', and the value behind it.
+_KEYED = r"^([^\t]*)\t/(.*)/([^/]*)\z"
+
 
 def _text(c: Column) -> Column:
-    """Plain text of a value: doubles as the JVM writes them, everything else cast to string."""
-    return c.cast("string")
+    """Plain text of a value; NULL is empty, so that the values behind it keep their places."""
+    return F.coalesce(c.cast("string"), F.lit(""))
 
 
 def keyed_lines(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -27,14 +30,13 @@ def keyed_lines(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
 def tuple_lines(df: DataFrame, key: str, values: Sequence[str], as_list: bool | None = None) -> DataFrame:
     """``(key,v)`` for one value, ``(key,[v1, v2, ...])`` for several; doubles in JVM notation.
 
-    NULL values are left out of a list, so a metric that does not apply (such as pregnancy for
-    males) shortens that row's list.
+    A NULL leaves its place in the list empty, so every value is read back in its own place.
     """
     as_list = len(values) > 1 if as_list is None else as_list
 
     def txt(v: str) -> Column:
         dtype = dict(df.dtypes)[v]
-        return java_double_text(F.col(v)) if dtype in ("double", "float") else F.col(v).cast("string")
+        return _text(java_double_text(F.col(v)) if dtype in ("double", "float") else F.col(v))
 
     if as_list:
         body = F.concat(F.lit("["), F.concat_ws(", ", *[txt(v) for v in values]), F.lit("]"))
@@ -52,7 +54,7 @@ def write_lines(lines: DataFrame, path: str) -> str:
 def read_result_text(spark: SparkSession, path: str) -> DataFrame:
     """Read keyed or tuple result text back: ``(kind, key, values array<string>)`` per line.
 
-    Keyed lines split at the TAB and at the last two '/', tuple lines at the bracketed list (or the
+    Keyed lines split at the TAB with the '/' behind it and at the last '/', tuple lines at the bracketed list (or the
     last comma for a single value), so a '/' or ',' inside a key does not break them.  Hidden and
     checksum files in the folder are skipped by the text reader.
     """
@@ -61,10 +63,10 @@ def read_result_text(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_result_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
-    keyed = line.rlike(r"^[^\t]*\t.*/[^/]*/[^/]*$")
-    keyed_key = F.regexp_extract(line, r"^([^\t]*)\t", 1)
-    keyed_vals = F.array(F.regexp_extract(line, r"/([^/]*)/([^/]*)$", 1),
-                         F.regexp_extract(line, r"/([^/]*)/([^/]*)$", 2))
+    keyed = line.rlike(_KEYED)
+    keyed_key = F.regexp_extract(line, _KEYED, 1)
+    keyed_vals = F.array(F.regexp_extract(line, _KEYED, 2),
+                         F.regexp_extract(line, _KEYED, 3))
     listed = line.rlike(r"^\(.*,\[.*\]\)$")
     list_key = F.regexp_extract(line, r"^\((.*),\[(.*)\]\)$", 1)
     list_body = F.regexp_extract(line, r"^\((.*),\[(.*)\]\)$", 2)

@@ -37,12 +37,12 @@ def test_region_text_format(spark, data_root):
 def test_windows_do_not_depend_on_session_zone(spark, data_root):
     from epiframe.plans.positivity import late_samples
     from epiframe.sources.tables import read_table
-    from epiframe.streaming.windows import country_mean_windows
+    from epiframe.streaming.windows import COUNTRY_MEAN
 
     samples = read_table(spark, f"{data_root}/sf0.001", "positivity_samples")
 
     def snapshot():
-        windows = sorted(tuple(r) for r in country_mean_windows(samples, watermark=None).collect())
+        windows = sorted(tuple(r) for r in COUNTRY_MEAN.over_table(samples).collect())
         late = sorted(tuple(r) for r in late_samples(samples).collect())
         return windows, late
 
@@ -92,29 +92,98 @@ def test_latest_province_totals_survive_a_restart(spark, data_root):
     assert got == sorted(tuple(r) for r in latest_province_totals(rows).collect())
 
 
-def test_event_time_watermark_drops_only_rows_later_than_an_hour(spark):
+def _in_shuffled_files(spark, rows, run, files=4):
+    """Feed a table as files in no order, one file per micro-batch, with a restart midway."""
+    from epiframe.session import new_work_folder
+
+    out = new_work_folder(spark, "shuffled-test")
+    for part in range(files):
+        rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(files)) == part).coalesce(1).write.mode("append").parquet(f"{out}/feed")
+        if part in (1, files - 1):
+            run(spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{out}/feed"), out)
+    return out
+
+
+def _same_rows(left, right, keys, value):
+    left, right = ({tuple(r[k] for k in keys): r[value] for r in df.collect()} for df in (left, right))
+    assert left.keys() == right.keys() and left
+    assert all((a is None) == (right[k] is None) and (a is None or abs(a - right[k]) <= 1e-9 * max(1, abs(a))) for k, a in left.items())
+
+
+def test_windows_lose_no_row_whatever_the_order_of_files(spark, data_root):
+    from epiframe.sources.tables import read_table
+    from epiframe.streaming import windows as W
+
+    for table, spec in (("procurements", W.CATEGORY_SPEND), ("positivity_samples", W.COUNTRY_MEAN)):
+        rows = read_table(spark, f"{data_root}/sf0.001", table)
+        out = _in_shuffled_files(spark, rows, lambda stream, out, spec=spec: W.run_windows(stream, spec, out, f"{out}/checkpoint"))
+        _same_rows(W.read_windows(spark, out, spec.keys), spec.over_table(rows), ["window_end", *spec.keys], spec.name)
+
+
+def test_event_time_windows_count_samples_up_to_an_hour_late(spark):
     import datetime as dt
 
-    from epiframe.session import new_work_folder
-    from epiframe.streaming.sinks import run_to_end
-    from epiframe.streaming.windows import event_time_positivity
+    from epiframe.streaming import windows as W
 
-    # Invented samples: batch 1 moves event time to 12:00; batch 2 brings one sample 30 minutes
-    # behind (kept) and one three hours behind (dropped), then a sample that closes the windows.
-    schema = "country string, percentage double, sampled_at timestamp_ntz"
+    # Invented samples: one in time, one half an hour late, one three hours late, in any order.
     t = dt.datetime(2020, 8, 4, 12, 0)
-    out = new_work_folder(spark, "watermark-test")
-    batches = [[("A", 10.0, t)],
-               [("A", 20.0, t - dt.timedelta(minutes=30)), ("A", 99.0, t - dt.timedelta(hours=3))],
-               [("A", 1.0, t + dt.timedelta(hours=5))]]
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{out}/feed")
-        stream = spark.readStream.schema(schema).parquet(f"{out}/feed")
-        q = (event_time_positivity(stream).writeStream.outputMode("append").format("parquet")
-             .option("path", f"{out}/windows").option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start())
-        run_to_end(q)
-    got = {(r.window_start.hour, r.window_start.minute): r.mean_percentage
-           for r in spark.read.parquet(f"{out}/windows").collect()}
-    assert got.get((11, 30)) == 20.0 and got.get((12, 0)) == 10.0
-    assert (9, 0) not in got
+    rows = spark.createDataFrame([("A", 10.0, t, t), ("A", 20.0, t - dt.timedelta(minutes=30), t), ("A", 99.0, t - dt.timedelta(hours=3), t)],
+                                 "country string, percentage double, sampled_at timestamp_ntz, arrived_at timestamp_ntz")
+    out = _in_shuffled_files(spark, rows, lambda stream, out: W.run_windows(W.in_time(stream), W.EVENT_TIME_MEAN, out, f"{out}/checkpoint"))
+    got = {(r.window_start.hour, r.window_start.minute): r.mean_percentage for r in W.read_windows(spark, out, ["country"]).collect()}
+    assert got == {(11, 30): 20.0, (12, 0): 10.0}
+
+
+def test_numbers_and_names_survive_text(spark):
+    import math
+    import random
+
+    from epiframe.functions.expressions import plain_decimal_text
+
+    draw = random.Random(7)
+    values = [0.0, 1e21, -2.5e-9, 0.0049920127795527154, 3.4e7, 5e-324, 1.7976931348623157e308]
+    values += [draw.uniform(-1, 1) * 10.0 ** draw.randint(-30, 30) for _ in range(300)]
+    # Invented names that hold the separators of the text formats.
+    rows = [("".join(draw.choice("ab/,() ") for _ in range(6)), "x/" * (i % 3) + "y", v, None if i % 4 else v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "k string, s string, v double, w double")
+    for r in df.select("v", plain_decimal_text(F.col("v")).alias("t")).collect():
+        assert "E" not in r.t and math.isclose(float(r.t), r.v, rel_tol=0, abs_tol=0), r
+    back = parse_result_lines(keyed_lines(df, "k", ["s", "v"])).collect()
+    assert sorted((r.key, r["values"][0], float(r["values"][1])) for r in back) == sorted((k, s, v) for k, s, v, _ in rows)
+    listed = parse_result_lines(tuple_lines(df, "k", ["w", "v"])).collect()
+    assert sorted((r.key, r["values"][0] or "-", float(r["values"][1])) for r in listed) == sorted(
+        (k, "-" if w is None else r, v) for (k, _, v, w), r in zip(rows, [df_text(w) for *_, w in rows]))
+
+
+def df_text(value):
+    """A double as the JVM writes it, from its shortest digits."""
+    if value is None:
+        return None
+    sign, digits, power = f"{value!r}", "", 0
+    number = abs(value)
+    if number == 0 or 1e-3 <= number < 1e7:
+        return sign if "e" not in sign else f"{value:f}"
+    from decimal import Decimal
+    _, digits, power = Decimal(repr(number)).normalize().as_tuple()
+    text = "".join(map(str, digits))
+    return f"{'-' if value < 0 else ''}{text[0]}.{text[1:] or '0'}E{power + len(text) - 1}"
+
+
+def test_jobs_on_real_files(spark, tmp_path):
+    from epiframe.plans.landing_jobs import region_averages_job
+    from epiframe.sources.landing import read_landing_files
+    from epiframe.streaming.replay import append_landing_lines
+
+    # Invented bulletins: a header, repeated midway, and deaths that are revised downwards.
+    header = ",".join(f"c{i}" for i in range(15))
+    line = lambda deaths: ",".join(["x"] * 4 + ["North"] + ["x"] * 2 + ["1", "2", "x", "3", "x", "4", "5", str(deaths)])
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "a.csv").write_text("\n".join([header, *[line(5)] * 10, header, *[line(9)] * 10, line(7)]) + "\n")
+    lines = read_landing_files(spark, str(tmp_path / "drop"), "region_daily")
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, 24))
+    row = region_averages_job(lines, str(tmp_path / "out")).collect()[0]
+    assert (row.region, row.deaths, row.hospitalized) == ("North", 7.0, 21.0)
+    for _ in range(2):
+        append_landing_lines(spark, str(tmp_path / "drop"), "region_daily", str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert sorted((r.line_no, r.line) for r in table.collect()) == sorted((r.line_no, r.line) for r in lines.collect())
