@@ -129,7 +129,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     raw = F.flatten(F.transform(active, lambda rule: F.transform(_places(norm, rule["pattern"]), lambda place: F.struct(
         place["start"].alias("start"), place["end"].alias("end"), rule["rank"].alias("rank"), rule["label"].alias("label"),
         rule["confidence"].alias("confidence")))))
-    df = df.withColumn("_raw", F.when(norm.isNotNull(), raw))
+    # The partition id keeps filters on the result from being pushed below, which would repeat the scan inside them.
+    df = df.withColumn("_raw", F.when(norm.isNotNull() & (F.spark_partition_id() >= 0), raw))
     inside = lambda x, y: (y["start"] <= x["start"]) & (y["end"] >= x["end"]) & (
         (y["end"] - y["start"] > x["end"] - x["start"]) | (y["rank"] < x["rank"]))
     standing = F.filter("_raw", lambda x: ~F.exists("_raw", lambda y: inside(x, y)))

@@ -64,7 +64,8 @@ def _repeated_words(df: DataFrame) -> DataFrame:
     r = F.col("_repeats")
     covered = F.aggregate(F.transform(r, lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(r, i + 1) - p, F.lit(3).cast("long")))),
                           F.lit(0).cast("long"), lambda total, n: total + n)
-    return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_sorted", "_starts", "_found", "_repeats")
+    # The partition id keeps filters on the result from being pushed below, which would repeat all steps inside them.
+    return df.withColumn("n_repeat_words", F.when(F.spark_partition_id() >= 0, F.coalesce(covered, F.lit(0).cast("long")))).drop("_sorted", "_starts", "_found", "_repeats")
 
 
 def _failing_line(line: Column) -> Column:

@@ -45,16 +45,22 @@ def rows(df, *columns):
     return out
 
 
+def same(got, want):
+    """Fail with the first few documents that differ."""
+    differ = [(d, got.get(d), want.get(d)) for d in sorted(got.keys() | want.keys()) if got.get(d) != want.get(d)]
+    assert not differ[:3]
+
+
 def test_quality_measures(documents, texts):
     got = quality.judge_quality(documents)
-    assert rows(got, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed") == plain.quality(texts)
+    same(rows(got, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"), plain.quality(texts))
     assert got.where("base_failed and kept").count() == 0
 
 
 def test_license_phrases_and_suppression(spark, documents, texts):
     found = licenses.scan_licenses(documents)
     want = {d: (n, k) for d, (n, k, *_) in plain.licenses(texts).items()}
-    assert rows(found, "n_words", F.size("base").cast("long")) == want
+    same(rows(found, "n_words", F.size("base").cast("long")), want)
     notice = spark.createDataFrame([(1, "Licensed under the Apache License, Version 2.0. All rights reserved")], "doc_id long, text string")
     labels = [d["label"] for d in licenses.scan_licenses(notice).first().detections]
     assert labels == ["apache-2.0", "proprietary"]  # the phrase "apache license" lies inside the first
@@ -63,7 +69,7 @@ def test_license_phrases_and_suppression(spark, documents, texts):
 def test_mix_meets_targets_and_repeats_itself(documents):
     mixed = mixing.mix_sources(documents)
     first = rows(mixed, "_size", "_copies")
-    assert first == rows(mixing.mix_sources(documents.repartition(5)), "_size", "_copies")
+    same(first, rows(mixing.mix_sources(documents.repartition(5)), "_size", "_copies"))
     assert all(0 <= copies <= 3 and (size or not copies) for size, copies in first.values())
     totals = mixed.groupBy("source").agg(F.sum(F.col("_size") * F.col("_copies")).alias("taken"), F.first("_target").alias("target"), F.max("_size").alias("longest"))
     assert all(abs(r.taken - r.target) <= max(1, r.longest) for r in totals.collect())
@@ -85,14 +91,14 @@ def test_contamination(spark, documents, texts):
     items = [("a", " ".join(long.split()[100:130])), ("b", "two WORDS"), ("c", None), ("d", "..."), ("e", "never seen " * 9), ("b", "one")]
     got = contamination.summarize_passages(contamination.find_passages(documents, spark.createDataFrame(items, BENCHMARK)))
     want = plain.contamination(texts, items)
-    assert {d: v[:2] for d, v in rows(got, "n_words", "n_hit").items()} == {d: v[:2] for d, v in want.items()}
-    assert rows(got, F.size("items")) == {d: (v[2],) for d, v in want.items()}
+    same(rows(got, "n_words", "n_hit"), {d: v[:2] for d, v in want.items()})
+    same(rows(got, F.size("items")), {d: (v[2],) for d, v in want.items()})
     assert contamination.find_passages(documents, spark.createDataFrame([], BENCHMARK)).where(F.size("matches") > 0).count() == 0
 
 
 def test_repeated_words_and_bytes(documents, texts):
-    assert rows(recompression.remove_repeats(documents), "n_words", "n_removed", "kept_sha256") == plain.repeated_words(texts)
-    assert rows(suffixes.remove_repeated_bytes(documents), "n_bytes", "n_removed", "n_spans", "kept_sha256") == plain.repeated_bytes(texts)
+    same(rows(recompression.remove_repeats(documents), "n_words", "n_removed", "kept_sha256"), plain.repeated_words(texts))
+    same(rows(suffixes.remove_repeated_bytes(documents), "n_bytes", "n_removed", "n_spans", "kept_sha256"), plain.repeated_bytes(texts))
 
 
 def test_common_keys_are_dealt_window_by_window(documents, texts):
@@ -100,11 +106,11 @@ def test_common_keys_are_dealt_window_by_window(documents, texts):
 
     few = suffixes.WIDTH, suffixes.byte_windows, True
     places = lambda df: {(r.doc_id, r.start + k) for r in df.collect() for k in range(r.n)}
-    assert places(covered_windows(documents, *few, solve=suffixes._solve, crowd=1)) == places(covered_windows(documents, *few))
+    assert not places(covered_windows(documents, *few, solve=suffixes._solve, crowd=1)) ^ places(covered_windows(documents, *few))
 
 
 def test_similar_groups(documents, texts):
-    assert rows(similarity.similar_groups(documents), "n_shingles", "component_id") == plain.shingle_groups(texts)
+    same(rows(similarity.similar_groups(documents), "n_shingles", "component_id"), plain.shingle_groups(texts))
 
 
 def test_line_distance_and_removal(spark):
