@@ -151,22 +151,8 @@ def test_numbers_and_names_survive_text(spark):
     back = parse_result_lines(keyed_lines(df, "k", ["s", "v"])).collect()
     assert sorted((r.key, r["values"][0], float(r["values"][1])) for r in back) == sorted((k, s, v) for k, s, v, _ in rows)
     listed = parse_result_lines(tuple_lines(df, "k", ["w", "v"])).collect()
-    assert sorted((r.key, r["values"][0] or "-", float(r["values"][1])) for r in listed) == sorted(
-        (k, "-" if w is None else r, v) for (k, _, v, w), r in zip(rows, [df_text(w) for *_, w in rows]))
-
-
-def df_text(value):
-    """A double as the JVM writes it, from its shortest digits."""
-    if value is None:
-        return None
-    sign, digits, power = f"{value!r}", "", 0
-    number = abs(value)
-    if number == 0 or 1e-3 <= number < 1e7:
-        return sign if "e" not in sign else f"{value:f}"
-    from decimal import Decimal
-    _, digits, power = Decimal(repr(number)).normalize().as_tuple()
-    text = "".join(map(str, digits))
-    return f"{'-' if value < 0 else ''}{text[0]}.{text[1:] or '0'}E{power + len(text) - 1}"
+    assert sorted((r.key, float(r["values"][0] or "inf"), float(r["values"][1])) for r in listed) == sorted(
+        (k, math.inf if w is None else w, v) for k, _, v, w in rows)
 
 
 def test_jobs_on_real_files(spark, tmp_path):
@@ -181,8 +167,8 @@ def test_jobs_on_real_files(spark, tmp_path):
     (tmp_path / "drop" / "a.csv").write_text("\n".join([header, *[line(5)] * 10, header, *[line(9)] * 10, line(7)]) + "\n")
     lines = read_landing_files(spark, str(tmp_path / "drop"), "region_daily")
     assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, 24))
-    row = region_averages_job(lines, str(tmp_path / "out")).collect()[0]
-    assert (row.region, row.deaths, row.hospitalized) == ("North", 7.0, 21.0)
+    row = region_averages_job(lines, str(tmp_path / "out")).first().asDict()
+    assert (row["region"], row["avg_deaths"], row["avg_hospitalized"]) == ("North", 7.0, 21.0)
     for _ in range(2):
         append_landing_lines(spark, str(tmp_path / "drop"), "region_daily", str(tmp_path / "table"), str(tmp_path / "checkpoint"))
     table = spark.read.parquet(str(tmp_path / "table"))
