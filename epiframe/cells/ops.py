@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.functions.expressions import DATE_PATTERN, java_double_text, plain_decimal_text
+from epiframe.functions.expressions import DATE_PATTERN, java_double_text, without_exponent
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 
@@ -104,11 +104,15 @@ def to_cells(df: DataFrame, row_key: str, columns: Sequence[str], family: str =
 
     def text(c: str) -> Column:
         if types[c] in ("double", "float"):
-            return java_double_text(F.col(c)) if number_text == "java" else plain_decimal_text(F.col(c))
+            return java_double_text(F.col(c))
         return F.col(c).cast("string")
 
     wide = df.select(F.col(row_key).cast("string").alias("row_key"), *[text(c).alias(c) for c in columns])
     long = stack_metrics_text(wide, "row_key", columns)
+    if number_text == "plain":
+        # After stacking, one expression serves all columns.
+        number = F.col("qualifier").isin([c for c in columns if types[c] in ("double", "float")])
+        long = long.withColumn("value", F.when(number, without_exponent(F.col("value"))).otherwise(F.col("value")))
     return long.where(F.col("value").isNotNull()).select(
         "row_key", F.lit(family).alias("family"), "qualifier", "value")
 

@@ -73,7 +73,11 @@ def plain_decimal_text(value: Column) -> Column:
     The digits are those of the JVM's text; for numbers that it writes with an exponent, the point is
     moved.  Infinity and NaN keep their names.
     """
-    text = value.cast("double").cast("string")
+    return without_exponent(value.cast("double").cast("string"))
+
+
+def without_exponent(text: Column) -> Column:
+    """The JVM's text of a double with its exponent, if any, worked into the digits."""
     sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     mantissa = F.regexp_extract(text, r"^-?([0-9])[.]([0-9]+)E", 1)
     fraction = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9])[.]([0-9]+)E", 2), r"^0\z", "")
