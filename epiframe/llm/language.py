@@ -135,12 +135,22 @@ def fit_pieces(pieces: list[bytes], texts: list[str], labels: list[str], rounds:
     model = empty_model(pieces, languages)
     if not languages:
         return model
-    column = pa.record_batch([pa.array(texts, pa.large_string())], ["text"])
-    (_, data, bounds), = slices(column, limit=1 << 40)
-    starts, ends, which, first = _unique_words(data, bounds)
-    spoken = np.repeat(np.searchsorted(languages, labels), np.diff(first))
-    counts = np.zeros((len(starts), len(languages)))
-    np.add.at(counts, (which, spoken), 1.0)
+    # The distinct words of all texts, each with how often every language has it.
+    words: dict[bytes, int] = {}
+    spoken, found, at = np.searchsorted(languages, labels), [], 0
+    for rows, data, bounds in slices(pa.record_batch([pa.array(texts, pa.large_string())], ["text"])):
+        starts, ends, which, first = _unique_words(data, bounds)
+        times = np.zeros((len(starts), len(languages)))
+        np.add.at(times, (which, np.repeat(spoken[at:at + len(rows)], np.diff(first))), 1.0)
+        raw, at = data.tobytes(), at + len(rows)
+        found.append((np.array([words.setdefault(raw[a:b], len(words)) for a, b in zip(starts.tolist(), ends.tolist())], np.int64), times))
+    counts = np.zeros((len(words), len(languages)))
+    for index, times in found:
+        counts[index] += times
+    if not words:
+        return model
+    data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum([len(w) for w in words])
+    starts = ends - [len(w) for w in words]
     order = np.argsort(starts - ends, kind="stable")
     for _ in range(rounds):
         expected = np.full_like(model.probability, 0.05)

@@ -90,40 +90,52 @@ def fit_field(texts: list[str], toxic: list[int], prevalence: float, rounds: int
     out, toxic = ToxicField(), np.array(toxic, bool)
     if not toxic.any() or toxic.all():
         return out
-    (_, data, bounds), = slices(pa.record_batch([pa.array(texts, pa.large_string())], ["text"]), limit=1 << 40)
-    starts, ends, first = word_spans(data, bounds, ALPHANUMERIC)
-    features, document = word_features(data, starts, ends), np.repeat(np.arange(len(texts)), np.diff(first))
-    label = np.zeros(len(starts), bool)
-    # Copies of a text must not count as evidence again: a feature counts once between the same two words.
-    between = np.roll(features[0], 1) * 31 + np.roll(features[0], -1) & 0xFFFFF
-    for row in features:
-        pairs = np.unique((row << 21) + (between << 1) + toxic[document])
+    parts, at = [], 0
+    for rows, data, bounds in slices(pa.record_batch([pa.array(texts, pa.large_string())], ["text"])):
+        starts, ends, first = word_spans(data, bounds, ALPHANUMERIC)
+        parts.append((word_features(data, starts, ends).astype(np.int32), first, np.repeat(toxic[at:at + len(rows)], np.diff(first))))
+        at += len(rows)
+    labels = [np.zeros(len(held), bool) for _, _, held in parts]
+    for k in range(len(parts[0][0])):
+        # Copies of a text must not count as evidence again: a feature counts once between the same two words.
+        pairs = np.unique(np.concatenate([
+            (f[k].astype(np.int64) << 21) + ((np.roll(f[0], 1).astype(np.int64) * 31 + np.roll(f[0], -1) & 0xFFFFF) << 1) + held for f, _, held in parts]))
         held, feature = pairs % 2 == 1, pairs >> 21
         bad, good = np.bincount(feature[held], minlength=_TABLE), np.bincount(feature[~held], minlength=_TABLE)
         ratio = (bad + 0.1) / toxic.sum() / ((good + 0.5) / (~toxic).sum())
         # How unlikely it is that a feature of ordinary words meets so many toxic documents by chance.
         n, share = np.maximum(bad + good, 1), toxic.mean()
         surprise = bad * np.log(np.maximum(bad, 1) / n / share) + good * np.log(np.maximum(good, 1) / n / (1 - share))
-        label |= ((surprise > 12) & (ratio > 12))[row] & toxic[document]
-    if not label.any():
+        telling = (surprise > 12) & (ratio > 12)
+        for label, (f, _, held) in zip(labels, parts):
+            label |= telling[f[k]] & held
+    if not any(label.any() for label in labels):
         return out
-    weights, heads = np.zeros(_TABLE), np.zeros(len(starts), bool)
-    heads[first[:-1][first[:-1] < len(starts)]] = True
-    follow = ~heads[1:]
-    square = np.zeros(_TABLE)
-    pairs_seen = np.array([[np.sum(follow & (label[:-1] == a) & (label[1:] == b)) + 1.0 for b in (0, 1)] for a in (0, 1)])
+    seen = np.ones((2, 2))
+    for label, (_, first, _) in zip(labels, parts):
+        follow = np.ones(len(label) + 1, bool)
+        follow[first] = False
+        seen += [[np.sum(follow[1:-1] & (label[:-1] == a) & (label[1:] == b)) for b in (0, 1)] for a in (0, 1)]
     # Transition weights relative to independence; they are held while the feature weights are fitted.
-    out.steps = np.log(pairs_seen * pairs_seen.sum() / pairs_seen.sum(1, keepdims=True) / pairs_seen.sum(0, keepdims=True))
-    for _ in range(rounds):
-        p = marginals(out.bias + weights[features].sum(0), first, out.steps)
-        gradient = np.zeros(_TABLE)
+    out.steps = np.log(seen * seen.sum() / seen.sum(1, keepdims=True) / seen.sum(0, keepdims=True))
+    weights, square = np.zeros(_TABLE), np.zeros(_TABLE)
+
+    def believed(features: np.ndarray, first: np.ndarray) -> np.ndarray:
+        emission = np.full(features.shape[1], out.bias)
         for row in features:
-            gradient += np.bincount(row, label - p, minlength=_TABLE)
-        gradient -= 0.02 * weights
+            emission += weights[row]
+        return marginals(emission, first, out.steps)
+
+    for _ in range(rounds):
+        gradient = -0.02 * weights
+        for label, (features, first, _) in zip(labels, parts):
+            error = label - believed(features, first)
+            for row in features:
+                gradient += np.bincount(row, error, minlength=_TABLE)
         square += gradient ** 2
-        weights += 1.0 * gradient / np.sqrt(square + 1e-6)
+        weights += gradient / np.sqrt(square + 1e-6)
     out.weights = weights.astype(np.float32)
-    amount = np.log(_by_document(marginals(out.bias + out.weights[features].sum(0), first, out.steps), first) + 1e-3)
+    amount = np.log(np.concatenate([_by_document(believed(features, first), first) for features, first, _ in parts]) + 1e-3)
     weight = np.where(toxic, prevalence / toxic.mean(), (1 - prevalence) / (1 - toxic.mean()))
     x, beta = np.stack([np.ones(len(amount)), amount]), np.zeros(2)
     for _ in range(30):
