@@ -113,6 +113,22 @@ def test_similar_groups(documents, texts):
     same(rows(similarity.similar_groups(documents), "n_shingles", "component_id"), plain.shingle_groups(texts))
 
 
+def test_similar_groups_in_crowds_of_near_copies(spark):
+    """Copies with a few changes each: some reach the similarity with the original, some only with each other, most with none."""
+    draw = random.Random(8)
+    base, texts = [f"w{draw.randrange(400)}" for _ in range(150)], []
+    for i in range(260):
+        copy = list(texts[draw.randrange(len(texts))][1].split()) if i % 3 == 2 else list(base)
+        for _ in range(draw.randint(1, 4)):
+            at = draw.randrange(len(copy))
+            copy[at:at + draw.randint(0, 2)] = [f"x{draw.randrange(10 ** 6)}"] * draw.randint(0, 2)
+        texts.append((i, " ".join(copy)))
+    want = plain.shingle_groups(texts)
+    assert 20 < len({top for _, top in want.values()}) < 240
+    for some in (texts, [*texts, (999, " ".join(base))]):
+        same(rows(similarity.similar_groups(spark.createDataFrame(some, "doc_id long, text string")), "n_shingles", "component_id"), plain.shingle_groups(some))
+
+
 def test_line_distance_and_removal(spark):
     draw = random.Random(5)
     for _ in range(3000):
