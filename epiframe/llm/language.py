@@ -2,8 +2,8 @@
 
 The vocabulary is fixed: the pieces of a public tokenizer, plus single bytes for what they don't
 spell.  Each language has a probability for every piece.  The likelihood of a word is the sum over
-all ways to cut it into pieces, found by a forward pass; a text is scored by all of its words.  The
-probabilities come from expectation maximisation over a bounded sample of labelled texts.
+all ways to cut it into pieces, found by a forward pass; a text is scored by all of its words.  Long
+words, such as whole lines of scripts without spaces, are scored in consecutive chunks.  The probabilities come from expectation maximisation over a bounded sample of labelled texts.
 
 Defined results: null texts and texts without a letter are ``und`` with score 0; equal texts get
 equal predictions; an empty table gives an empty table, and without labelled rows every text is
@@ -26,7 +26,7 @@ from epiframe.llm.arrays import ALPHANUMERIC, mixed, prefix_hashes, powers, slic
 
 #: Labelled documents that the probabilities are fitted on, over all languages.
 SAMPLE_DOCUMENTS = 6000
-#: Longer words are cut after this many bytes.
+#: Longer words are split into chunks of about this many bytes, between characters.
 WORD_BYTES = 48
 #: Factor per byte that keeps forward sums of long words within range.
 _SCALE = 64.0
@@ -71,9 +71,16 @@ def empty_model(pieces: list[bytes], languages: list[str]) -> PieceModel:
 
 
 def _unique_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end of one copy of each word in ``data``; index of every word's copy; words by document."""
+    """Start, end of one copy of each word or chunk in ``data``; index of every word's copy; words by document."""
     starts, ends, first = word_spans(data, bounds, ALPHANUMERIC)
-    ends = np.minimum(ends, starts + WORD_BYTES)
+    chunks = -(-(ends - starts) // WORD_BYTES)
+    before = np.concatenate([[0], np.cumsum(chunks)])
+    word = np.repeat(np.arange(len(starts)), chunks)
+    place = np.arange(len(word)) - before[word]
+    starts = starts[word] + place * WORD_BYTES
+    for _ in range(3):  # back to the first byte of a character
+        starts -= (place > 0) & (data[starts] & 0xC0 == 0x80)
+    ends, first = np.where(np.append(place[1:], 0) > 0, np.append(starts[1:], 0), ends[word]), before[first]
     _, chosen, which = np.unique(span_hashes(prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
     return starts[chosen], ends[chosen], which, first
 

@@ -171,6 +171,16 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert all(rows_[hit.doc_id][1][s.start:s.end].startswith("wretch") for s in hit.spans if " " not in rows_[hit.doc_id][1][s.start:s.end])
 
 
+def test_language_of_long_runs_without_spaces(spark):
+    """Made-up languages written without spaces, which differ only after the first 20 characters."""
+    draw = random.Random(4)
+    run = lambda signs: "天地" * 10 + "".join(draw.choices(signs, k=60))
+    made = [(i, run(["山川田木", "人口目耳"][i % 2]), ["aa", "bb"][i % 2]) for i in range(80)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    found = rows(language.identify_language(docs, language.fitted_model(docs, F.col("doc_id") < 40)), "lang_pred")
+    assert all(found[d] == (lang,) for d, _, lang in made)
+
+
 def test_empty_tables(documents):
     none = documents.limit(0)
     for operator in (quality.judge_quality, licenses.scan_licenses, mixing.mix_sources, recompression.remove_repeats, suffixes.remove_repeated_bytes,
