@@ -1,7 +1,7 @@
 """Licence scan by ordered signature rules, written with Spark's own functions only.
 
-A cheap keyword test gates each document, and each rule has a keyword of its own, so that most of
-the several hundred patterns never run.  Where detections overlap, one that lies inside another is
+Each rule has a keyword: words that every match of its pattern holds, in this order.  A document is
+normalised if it holds the keyword of any rule, and only the rules whose keyword it holds run.  Where detections overlap, one that lies inside another is
 suppressed; between equal spans the rule of higher priority stays.
 
 Defined results: null and empty texts have no words and no labels; an empty table gives an empty
@@ -18,85 +18,96 @@ from pyspark.sql import functions as F
 #: Phrases that are always reported, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label, keyword that must occur, pattern of the licence's name in lower-case words without punctuation.
+#: Label, keyword (whole words, but the last may go on) that must occur, pattern of the licence's name in lower-case words without punctuation.
 LICENSES = [
-    ("mit", "mit", r"(?:mit|expat|mit x11)"),
-    ("apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
-    ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
-    ("gpl-2.0", "general", r"(?:gnu )?general public license(?: version)? 2(?: 0)?"),
-    ("gpl-3.0", "general", r"(?:gnu )?general public license(?: version)? 3(?: 0)?"),
+    ("mit", "mit", r"mit(?: x11)?"),
+    ("mit", "expat", r"expat"),
+    ("apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version)? v? ?2(?: 0)?"),
+    ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? v? ?1 1"),
+    ("gpl-2.0", "general public license", r"(?:gnu )?general public license(?: version)? v? ?2(?: 0)?"),
+    ("gpl-3.0", "general public license", r"(?:gnu )?general public license(?: version)? v? ?3(?: 0)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),
-    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license(?: version)? 2 1"),
-    ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public license(?: version)? 3(?: 0)?"),
+    ("lgpl-2.1", "lesser general public license", r"(?:gnu )?lesser general public license(?: version)? v? ?2 1"),
+    ("lgpl-3.0", "lesser general public license", r"(?:gnu )?lesser general public license(?: version)? v? ?3(?: 0)?"),
     ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v?2 1"),
     ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?v?3(?: 0)?"),
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: version)? 3(?: 0)?"),
+    ("agpl-3.0", "affero general public license", r"(?:gnu )?affero general public license(?: version)? v? ?3(?: 0)?"),
     ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?v?3(?: 0)?"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("bsd-2-clause", "freebsd", r"freebsd"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("isc", "isc", r"isc"),
-    ("mpl-1.1", "mozilla", r"mozilla public license(?: version)? 1 1"),
-    ("mpl-2.0", "mozilla", r"mozilla public license(?: version)? 2(?: 0)?"),
+    ("mpl-1.1", "mozilla public license", r"mozilla public license(?: version)? v? ?1 1"),
+    ("mpl-2.0", "mozilla public license", r"mozilla public license(?: version)? v? ?2(?: 0)?"),
     ("mpl-2.0", "mpl", r"mpl ?v?2(?: 0)?"),
-    ("epl-1.0", "eclipse", r"eclipse public license(?: version)? 1(?: 0)?"),
-    ("epl-2.0", "eclipse", r"eclipse public license(?: version)? 2(?: 0)?"),
-    ("eupl-1.2", "eupl", r"eupl(?: version)?(?: 1 2)?"),
-    ("cddl-1.0", "cddl", r"cddl(?: version)?(?: 1 0)?"),
-    ("artistic-2.0", "artistic", r"artistic(?: license)?(?: version)? 2(?: 0)?"),
-    ("bsl-1.0", "boost", r"boost software(?: license)?(?: version)?(?: 1 0)?"),
+    ("epl-1.0", "eclipse public license", r"eclipse public license(?: version)? v? ?1(?: 0)?"),
+    ("epl-2.0", "eclipse public license", r"eclipse public license(?: version)? v? ?2(?: 0)?"),
+    ("eupl-1.2", "eupl", r"eupl(?: version)?(?: v? ?1 2)?"),
+    ("eupl-1.2", "european union public", r"european union public licen[cs]e(?: version)? v? ?1 2"),
+    ("cddl-1.0", "common development and distribution", r"common development and distribution license(?: cddl)?(?: version)?(?: v? ?1 0)?"),
+    ("cddl-1.0", "cddl", r"cddl(?: version)?(?: v? ?1 0)?"),
+    ("artistic-2.0", "artistic", r"artistic(?: license)?(?: version)? v? ?2(?: 0)?"),
+    ("bsl-1.0", "boost software", r"boost software(?: license)?(?: version)?(?: v? ?1 0)?"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("psf-2.0", "python", r"python software foundation(?: license)?(?: version)?(?: 2)?"),
-    ("ofl-1.1", "font", r"(?:sil )?open font(?: license)?(?: version)?(?: 1 1)?"),
-    ("odbl-1.0", "database", r"open database(?: license)?(?: 1 0)?"),
+    ("psf-2.0", "python software foundation", r"python software foundation(?: license)?(?: version)?(?: 2)?"),
+    ("ofl-1.1", "open font", r"(?:sil )?open font(?: license)?(?: version)?(?: v? ?1 1)?"),
+    ("odbl-1.0", "open database", r"open database(?: license)?(?: 1 0)?"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?"),
-    ("cc-by-nc-nd", "cc", r"cc by nc nd(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "cc", r"cc by nc sa(?: [1-4] [05])?"),
-    ("cc-by-nc", "cc", r"cc by nc(?: [1-4] [05])?"),
-    ("cc-by-nd", "cc", r"cc by nd(?: [1-4] [05])?"),
-    ("cc-by-sa", "cc", r"cc by sa(?: [1-4] [05])?"),
-    ("cc-by", "cc", r"cc by(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", "commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
-    ("cc-by-nc-sa", "commons", r"creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc", "commons", r"creative commons attribution non ?commercial"),
-    ("cc-by-sa", "commons", r"creative commons attribution share ?alike"),
-    ("cc-by", "commons", r"creative commons attribution"),
+    ("cc-by-nc-nd", "cc by", r"cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "cc by", r"cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc", "cc by", r"cc by nc(?: [1-4] [05])?"),
+    ("cc-by-nd", "cc by", r"cc by nd(?: [1-4] [05])?"),
+    ("cc-by-sa", "cc by", r"cc by sa(?: [1-4] [05])?"),
+    ("cc-by", "cc by", r"cc by(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
+    ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial"),
+    ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s"),
+    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike"),
+    ("cc-by", "creative commons", r"creative commons attribution"),
 ]
 
 #: Ways in which texts name a licence: confidence and pattern; earlier forms have priority.
 FORMS = [
     (0.99, r"spdx license identifier {name}"),
-    (0.95, r"(?:licensed|released|distributed|published|available|provided|covered) under (?:the )?(?:terms of )?(?:the )?{name}(?: international| unported)?(?: license| licence)?"),
-    (0.90, r"(?:subject to|governed by|in accordance with|under the terms of) (?:the )?{name}(?: license| licence)?"),
+    (0.95, r"(?:licensed|released|distributed|published|available|provided|covered) under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: international| unported)?(?: license| licence)?"),
+    (0.90, r"(?:subject to|governed by|in accordance with|under the terms (?:and conditions )?of) (?:the )?(?:terms (?:and conditions )?of )?(?:the |this |an? )?{name}(?: license| licence)?"),
     (0.85, r"{name} (?:license|licence)"),
     (0.80, r"(?:license|licence|licensed) {name}"),
 ]
 
 #: Rules that name no single licence: label, keyword, pattern, confidence.
 NOTICES = [
-    ("proprietary", "reserved", r"all rights reserved", 0.6),
-    ("proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary)", 0.8),
+    ("proprietary", "all rights reserved", r"all rights reserved", 0.6),
+    ("proprietary", "proprietary and confidential", r"proprietary and confidential", 0.8),
+    ("proprietary", "confidential and proprietary", r"confidential and proprietary", 0.8),
     ("proprietary", "permission", r"(?:no part of this|may not be reproduced) (?:\S+ ){0,12}without (?:\S+ ){0,4}permission", 0.7),
-    ("public-domain", "domain", r"(?:dedicated to|released into|in) the public domain", 0.8),
-    ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy", 0.95),
-    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification", 0.95),
+    ("public-domain", "the public domain", r"(?:dedicated to|released into|in) the public domain", 0.8),
+    ("mit", "permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy", 0.95),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification", 0.95),
 ]
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _BETWEEN = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
-_GATE = "(?i)licen[cs]|spdx|copyright|rights reserved|redistribution|hereby granted|public domain|confidential|permission|subject to|governed by|in accordance with|under the terms"
+
+
+def _gate() -> str:
+    """Pattern of raw texts that hold the keyword of any rule, whatever stands between its words."""
+    keywords = sorted({keyword for _, _, keyword, _, _ in signature_rules()})
+    return rf"(?i)(?<![0-9A-Za-z\x{{80}}-\x{{10FFFF}}])(?:{'|'.join(k.replace(' ', _BETWEEN) for k in keywords)})"
 
 
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """All rules in order of priority: rank, label, keyword, pattern, confidence."""
     whole = r"(?<![^ ]){}(?![^ ])"
-    rules = [(label, phrase.split()[-2], whole.format(phrase), 0.85) for phrase, label in PHRASES.items()]
+    rules = [(label, phrase, whole.format(phrase), 0.85) for phrase, label in PHRASES.items()]
     rules += [(label, keyword, whole.format(form.format(name=name)), confidence)
               for confidence, form in FORMS for label, keyword, name in LICENSES]
-    rules += [(label, keyword, whole.format(pattern), confidence) for label, keyword, pattern, confidence in NOTICES]
+    rules += [(label, keyword, rf"(?<![^ ]){pattern}(?![^ ])", confidence) for label, keyword, pattern, confidence in NOTICES]
     return [(rank, *rule) for rank, rule in enumerate(rules)]
 
 
@@ -120,12 +131,12 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
                         "array<struct<rank:int,label:string,keyword:string,pattern:string,confidence:double>>")
     text = F.coalesce(F.col("text"), F.lit(""))
     df = documents.select("doc_id", F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
-                          F.when(text.rlike(_GATE), F.trim(F.regexp_replace(text, _BETWEEN, " "))).alias("_mixed"))
+                          F.when(text.rlike(_gate()), F.trim(F.regexp_replace(text, _BETWEEN, " "))).alias("_mixed"))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     df = df.select("doc_id", "n_words", F.when(F.col("_mixed").isNotNull(), F.translate("_mixed", upper, lower)).alias("_norm"))
     norm = F.col("_norm")
     first_words = lambda place: (place["start"] - F.length(F.replace(F.left(norm, place["start"]), F.lit(" "), F.lit("")))).cast("long")
-    active = F.filter(rules, lambda rule: F.contains(norm, rule["keyword"]))
+    active = F.filter(rules, lambda rule: F.contains(F.concat(F.lit(" "), norm), F.concat(F.lit(" "), rule["keyword"])))
     raw = F.flatten(F.transform(active, lambda rule: F.transform(_places(norm, rule["pattern"]), lambda place: F.struct(
         place["start"].alias("start"), place["end"].alias("end"), rule["rank"].alias("rank"), rule["label"].alias("label"),
         rule["confidence"].alias("confidence")))))

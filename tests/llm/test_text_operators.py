@@ -66,6 +66,24 @@ def test_license_phrases_and_suppression(spark, documents, texts):
     assert labels == ["apache-2.0", "proprietary"]  # the phrase "apache license" lies inside the first
 
 
+#: Notices with a label that each must get.
+NOTICES = [
+    ("Released under CC BY 4.0.", "cc-by"), ("Distributed under GPL v3", "gpl-3.0"), ("Available under Creative Commons Attribution", "cc-by"),
+    ("All rights\nreserved.", "proprietary"), ("Dedicated to the public\n * domain", "public-domain"), ("Released under the Expat license", "mit"),
+]
+
+
+def test_every_notice_is_found(spark):
+    found = rows(licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(NOTICES)], "doc_id long, text string")), "detections.label")
+    assert not [(text, found[i][0]) for i, (text, label) in enumerate(NOTICES) if label not in found[i][0]]
+
+
+def test_rules_hold_their_keywords():
+    """Keywords are whole words of the pattern, so that the gate never hides a match."""
+    for _, _, keyword, pattern, _ in licenses.signature_rules():
+        assert all(word in pattern for word in keyword.split()), (keyword, pattern)
+
+
 def test_mix_meets_targets_and_repeats_itself(documents):
     mixed = mixing.mix_sources(documents)
     first = rows(mixed, "_size", "_copies")
