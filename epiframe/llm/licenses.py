@@ -80,6 +80,41 @@ FORMS = [
     (0.80, r"(?:license|licence|licensed) {name}"),
 ]
 
+#: Standard file headers and sentences of the licences' own texts: label, keyword, pattern.
+_PUBLISHED = r"public license as published by the free software foundation (?:either )?"
+TEXTS = [
+    ("apache-2.0", "apache license", r"apache license version 2 0 january 2004"),
+    ("apache-1.1", "this product includes software developed by", r"this product includes software developed by the apache (?:software foundation|group)"),
+    ("gpl-2.0", "general public license", rf"gnu general {_PUBLISHED}version 2(?: of the license)?"),
+    ("gpl-3.0", "general public license", rf"gnu general {_PUBLISHED}version 3(?: of the license)?"),
+    ("gpl-2.0", "general public license", r"gnu general public license version 2 june 1991"),
+    ("gpl-3.0", "general public license", r"gnu general public license version 3 29 june 2007"),
+    ("lgpl-2.1", "lesser general public license", rf"gnu lesser general {_PUBLISHED}version 2 1(?: of the license)?"),
+    ("lgpl-3.0", "lesser general public license", rf"gnu lesser general {_PUBLISHED}version 3(?: of the license)?"),
+    ("lgpl-2.1", "lesser general public license", r"gnu lesser general public license version 2 1 february 1999"),
+    ("lgpl-3.0", "lesser general public license", r"gnu lesser general public license version 3 29 june 2007"),
+    ("agpl-3.0", "affero general public license", rf"gnu affero general {_PUBLISHED}version 3(?: of the license)?"),
+    ("agpl-3.0", "affero general public license", r"gnu affero general public license version 3 19 november 2007"),
+    ("bsd-2-clause", "provided with the distribution", r"materials provided with the distribution this software is provided by"),
+    ("bsd-3-clause", "endorse or promote products", r"(?:neither the names? of|the names? of) (?:\S+ ){1,30}may (?:not )?be used to endorse or promote products derived from this software without"),
+    ("bsd-4-clause", "all advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("isc", "permission to use copy modify", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("mpl-1.1", "mozilla public license", r"mozilla public license version 1 1 1 definitions"),
+    ("mpl-2.0", "copy of the mpl", r"if a copy of the mpl was not distributed with this file"),
+    ("epl-1.0", "eclipse public license", r"eclipse public license v 1 0 the accompanying program is provided under the terms of this eclipse public license"),
+    ("epl-2.0", "eclipse public license", r"eclipse public license v 2 0 the accompanying program is provided under the terms of this eclipse public license"),
+    ("artistic-2.0", "this license establishes the terms", r"this license establishes the terms under which a given free software package may be copied"),
+    ("bsl-1.0", "any person or organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("zlib", "in no event will the authors", r"in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "free and unencumbered software", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck you want to", r"do what the fuck you want to(?: public license)?"),
+    ("psf-2.0", "python software foundation", r"this license agreement is between the python software foundation"),
+    ("ofl-1.1", "copy of the font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("odbl-1.0", "database contents license", r"rights in individual contents of the database are licensed under the database contents license"),
+    ("cc0-1.0", "to the extent possible under law", r"to the extent possible under law (?:\S+ ){1,30}(?:waived|dedicated) all copyright and related (?:and|or) neighboring rights"),
+    ("cc0-1.0", "cc0", r"cc0 1 0 universal"),
+]
+
 #: Rules that name no single licence: label, keyword, pattern, confidence.
 NOTICES = [
     ("proprietary", "all rights reserved", r"all rights reserved", 0.6),
@@ -105,6 +140,7 @@ def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """All rules in order of priority: rank, label, keyword, pattern, confidence."""
     whole = r"(?<![^ ]){}(?![^ ])"
     rules = [(label, phrase, whole.format(phrase), 0.85) for phrase, label in PHRASES.items()]
+    rules += [(label, keyword, rf"(?<![^ ]){pattern}(?![^ ])", 0.97) for label, keyword, pattern in TEXTS]
     rules += [(label, keyword, whole.format(form.format(name=name)), confidence)
               for confidence, form in FORMS for label, keyword, name in LICENSES]
     rules += [(label, keyword, rf"(?<![^ ]){pattern}(?![^ ])", confidence) for label, keyword, pattern, confidence in NOTICES]

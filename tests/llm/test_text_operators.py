@@ -66,16 +66,46 @@ def test_license_phrases_and_suppression(spark, documents, texts):
     assert labels == ["apache-2.0", "proprietary"]  # the phrase "apache license" lies inside the first
 
 
-#: Notices with a label that each must get.
+#: Short notices and the standard headers or sentences of licences, with a label that each must get.
 NOTICES = [
     ("Released under CC BY 4.0.", "cc-by"), ("Distributed under GPL v3", "gpl-3.0"), ("Available under Creative Commons Attribution", "cc-by"),
     ("All rights\nreserved.", "proprietary"), ("Dedicated to the public\n * domain", "public-domain"), ("Released under the Expat license", "mit"),
-]
-
-
-def test_every_notice_is_found(spark):
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance', "apache-2.0"),
+    ('"This product includes software developed by the Apache Software Foundation (http://www.apache.org/)."', "apache-1.1"),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or", "gpl-2.0"),
+    ("under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or", "gpl-3.0"),
+    ("the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl-2.1"),
+    ("the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License", "lgpl-3.0"),
+    ("the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", "agpl-3.0"),
+    ("other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS", "bsd-2-clause"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific", "bsd-3-clause"),
+    ("All advertising materials mentioning features or use of this software must display the following acknowledgement:", "bsd-4-clause"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ('The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License")', "mpl-1.1"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.", "mpl-2.0"),
+    ("are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution", "epl-1.0"),
+    ("are made available under the terms of the Eclipse Public License 2.0 which is available at", "epl-2.0"),
+    ("Licensed under the EUPL, Version 1.2 or - as soon they will be approved", "eupl-1.2"),
+    ("subject to the terms of the Common Development and Distribution License (the License).", "cddl-1.0"),
+    ("This license establishes the terms under which a given free software Package may be copied, modified", "artistic-2.0"),
+    ("Distributed under the Boost Software License, Version 1.0.", "bsl-1.0"),
+    ("In no event will the authors be held liable for any damages arising from the use of this software.", "zlib"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("0. You just DO WHAT THE FUCK YOU WANT TO.", "wtfpl"),
+    ('1. This LICENSE AGREEMENT is between the Python Software Foundation ("PSF"), and', "psf-2.0"),
+    ("This Font Software is licensed under the SIL Open Font License, Version 1.1.", "ofl-1.1"),
+    ("This database is made available under the Open Database License: http://opendatacommons.org/licenses/odbl/1.0/.", "odbl-1.0"),
+    ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "cc0-1.0"),
+] + [(f"This work is licensed under a Creative Commons Attribution{name} 4.0 International License.", label) for name, label in [
+    ("", "cc-by"), ("-ShareAlike", "cc-by-sa"), ("-NoDerivatives", "cc-by-nd"), ("-NonCommercial", "cc-by-nc"),
+    ("-NonCommercial-ShareAlike", "cc-by-nc-sa"), ("-NonCommercial-NoDerivatives", "cc-by-nc-nd")]]
+
+
+def test_every_license_header_is_found(spark):
     found = rows(licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(NOTICES)], "doc_id long, text string")), "detections.label")
     assert not [(text, found[i][0]) for i, (text, label) in enumerate(NOTICES) if label not in found[i][0]]
+    assert {label for label, *_ in licenses.LICENSES} <= {label for _, label in NOTICES}
 
 
 def test_rules_hold_their_keywords():
