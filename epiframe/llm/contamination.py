@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import ALPHANUMERIC, prefix_hashes, slices, span_hashes, word_spans
+from epiframe.llm.carried import carried, packed, schema_with, unpacked
 
 WINDOW = 10
 #: Benchmark text, in bytes, that one pass sends to the tasks.
@@ -116,8 +117,9 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> It
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``matches`` (verbatim benchmark passages) of every document."""
-    found = documents.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCHES).alias("matches"))
+    """``doc_id``, ``n_words`` and ``matches`` (verbatim benchmark passages) of every document; packed columns come with their text."""
+    rest = carried(documents)
+    found = documents.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCHES).alias("matches"), *rest)
     context = documents.sparkSession.sparkContext
     for items in [*benchmark_blocks(benchmark)] or [[]]:
         shared = context.broadcast(BenchmarkSuffixes(items, width)) if items else None
@@ -136,11 +138,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, width: int = WINDO
                             for d, item, at, place, n in passages.T.tolist():
                                 lists[d].append({"item_id": block.names[item], "word": at, "item_word": place, "n_words": n})
                             matches = pa.array(lists, _MATCHES)
-                    yield pa.record_batch([rows.column("doc_id"), rows.column("text"), pa.array(np.diff(first)), matches],
-                                          ["doc_id", "text", "n_words", "matches"])
+                    yield pa.record_batch([rows.column("doc_id"), rows.column("text"), pa.array(np.diff(first)), matches, *(rows.column(c) for c in rest)],
+                                          ["doc_id", "text", "n_words", "matches", *rest])
 
-        found = found.mapInArrow(search, f"doc_id long, text string, n_words long, matches {MATCHES}")
-    return found.drop("text")
+        found = found.mapInArrow(search, schema_with(documents, f"doc_id long, text string, n_words long, matches {MATCHES}"))
+    return found if rest else found.drop("text")
 
 
 def summarize_passages(passages: DataFrame) -> DataFrame:
@@ -156,8 +158,7 @@ def summarize_passages(passages: DataFrame) -> DataFrame:
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
     """The documents that hold no window of the benchmark; all columns stay."""
-    dirty = find_passages(documents, benchmark, width).where(F.size("matches") > 0).select("doc_id").distinct()
-    return documents.join(dirty, "doc_id", "left_anti").select(documents.columns)
+    return unpacked(find_passages(packed(documents), benchmark, width).where(F.size("matches") == 0), documents.columns)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import ALPHANUMERIC, mixed, prefix_hashes, powers, slices, span_hashes, word_spans
+from epiframe.llm.carried import carried, schema_with
 
 #: Labelled documents that the probabilities are fitted on, over all languages.
 SAMPLE_DOCUMENTS = 6000
@@ -191,8 +192,9 @@ def labelled_sample(documents: DataFrame, learnable: Column, label: str, size: i
 
 
 def identify_language(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every row."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every row; packed columns come with their text."""
+    shared, rest = documents.sparkSession.sparkContext.broadcast(model), carried(documents)
+    also = ["text", *rest] if rest else []
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -211,9 +213,11 @@ def identify_language(documents: DataFrame, model: PieceModel) -> DataFrame:
                     odds = np.exp(totals - totals.max(axis=1, keepdims=True))
                     names = np.where(lettered, np.array(model.languages, object)[totals.argmax(axis=1)], "und")
                     score = np.where(lettered, 1.0 / odds.sum(axis=1), 0.0)
-                yield pa.record_batch([rows.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+                yield pa.record_batch([rows.column("doc_id"), pa.array(names, pa.string()), pa.array(score), *(rows.column(c) for c in also)],
+                                      ["doc_id", "lang_pred", "score", *also])
 
-    return documents.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    schema = schema_with(documents, "doc_id long, lang_pred string, score double" + ", text string" * bool(rest))
+    return documents.select("doc_id", "text", *rest).mapInArrow(predict, schema)
 
 
 def fitted_model(documents: DataFrame, learnable: Column, vocabulary: str | None = None) -> PieceModel:

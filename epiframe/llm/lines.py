@@ -8,7 +8,8 @@ by many lines are replaced by finer ones: of many segments, similar lines agree
 Edits are bytes of UTF-8 inserted, deleted or changed.  Defined results: null and empty texts have no
 lines; lines under ``MIN_BYTES`` always stay; the first of several equal or similar lines stays, also
 within a document if they are equal; every document stays, if need be with an empty text; an empty
-table gives an empty table; other columns are not looked at.
+table gives an empty table; rows that repeat a ``doc_id`` are one document; rows without one come
+last; other columns are not looked at.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import mixed, prefix_hashes, slices, span_hashes, word_spans
+from epiframe.llm.carried import carried, row_id, schema_with
 from epiframe.session import new_work_folder
 
 MIN_BYTES = 24
@@ -135,8 +137,10 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, kept ``text``, ``n_lines`` that count and ``n_removed`` of every document."""
+    """``doc_id``, kept ``text``, ``n_lines`` that count and ``n_removed`` of every document; packed columns stay."""
     spark, folder = documents.sparkSession, new_work_folder(documents.sparkSession, "lines")
+    rest, whole = carried(documents), documents
+    documents = whole.select(row_id().alias("doc_id"), "text")
     documents.select("doc_id", "text").mapInArrow(_occurrences, "key long, own boolean, line long, doc_id long").write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
     places = rows.where("key is null").select("line", "doc_id")
@@ -147,7 +151,7 @@ def drop_lines(documents: DataFrame) -> DataFrame:
               .where("low <> high").select("key", "lines"))
     keys.join(shared, "key").groupBy("key", "line", "lines").agg(F.max("own").alias("own"), F.min("doc_id").alias("doc_id")).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    _texts(documents, shared.groupBy("line").agg(F.min("doc_id").alias("doc_id"))).write.parquet(f"{folder}/texts")
+    _texts(documents, shared.groupBy("line").agg(F.min("doc_id").alias("doc_id"))).dropDuplicates(["line"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     crowded = shared.where(F.col("lines") > CROWD).select("line").distinct().join(texts, "line")
     pairs = _pairs(shared.where(F.col("lines") <= CROWD)).union(_pairs(crowded.mapInArrow(_fine_keys, "key long, own boolean, line long"))).distinct()
@@ -177,10 +181,11 @@ def drop_lines(documents: DataFrame) -> DataFrame:
                         at = e + 1  # with its line break
                     pieces.append(raw[at:bounds[d + 1]])
                     kept.append(b"".join(pieces).decode())
-                yield pa.record_batch([part.column("doc_id"), pa.array(kept, pa.string()), pa.array(np.diff(first)), pa.array(removed, pa.int64())],
-                                      ["doc_id", "text", "n_lines", "n_removed"])
+                yield pa.record_batch([part.column("doc_id"), pa.array(kept, pa.string()), pa.array(np.diff(first)), pa.array(removed, pa.int64()),
+                                       *(part.column(c) for c in rest)], ["doc_id", "text", "n_lines", "n_removed", *rest])
 
-    return documents.select("doc_id", "text").join(gone, "doc_id", "left").mapInArrow(rewrite, "doc_id long, text string, n_lines long, n_removed long")
+    return (whole.select("doc_id", "text", *rest, row_id().alias("_id")).join(gone.withColumnRenamed("doc_id", "_id"), "_id", "left")
+            .mapInArrow(rewrite, schema_with(whole, "doc_id long, text string, n_lines long, n_removed long")))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,32 +8,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.llm.carried import packed, row_id, unpacked
 from epiframe.llm.contamination import clean_documents
 from epiframe.llm.language import fitted_model, identify_language
 from epiframe.llm.lines import drop_lines
 from epiframe.llm.mixing import mix_sources
 from epiframe.llm.similarity import similar_groups
+from epiframe.session import new_work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the corpus labels; texts without a letter go."""
-    known = identify_language(docs, fitted_model(docs, F.lit(True))).where("lang_pred <> 'und'")
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return unpacked(identify_language(packed(docs), fitted_model(docs, F.lit(True))).where("lang_pred <> 'und'"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier one has; their length follows the new text."""
-    kept = drop_lines(docs).select("doc_id", F.col("text").alias("_kept"))
-    joined = docs.drop("text").join(kept, "doc_id").withColumnRenamed("_kept", "text")
+    kept = unpacked(drop_lines(packed(docs)), docs.columns)
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(docs.columns)
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every group that shares 80% of its five-word shingles."""
-    first = similar_groups(docs, width=5, percent=80).where(F.col("component_id") == F.col("doc_id"))
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The first document of every group that shares 80% of its five-word shingles; one row of each ``doc_id``."""
+    folder = new_work_folder(spark, "once")
+    docs.withColumn("_id", row_id()).dropDuplicates(["_id"]).write.parquet(folder)  # of rows that differ, all reads get the same one
+    once = spark.read.parquet(folder)
+    groups = similar_groups(once.select(F.col("_id").alias("doc_id"), "text"), width=5, percent=80)
+    first = groups.where(F.col("component_id") == F.col("doc_id")).select(F.col("doc_id").alias("_id"))
+    return once.join(first, "_id", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,5 +47,4 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mixed corpus: documents that are taken, with ``copies`` to repeat each one."""
-    mixed = mix_sources(docs.select("doc_id", "source", "text")).where("_copies > 0").select("doc_id", F.col("_copies").alias("copies"))
-    return docs.join(mixed, "doc_id")
+    return mix_sources(docs).where("_copies > 0").select(*docs.columns, F.col("_copies").alias("copies"))

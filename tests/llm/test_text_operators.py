@@ -244,3 +244,19 @@ def test_stages_keep_columns_and_clean_documents(spark, documents, data_root):
         kept = kept.checkpoint()
     assert kept.count() > 20
     assert stages.mix_to_targets(spark, kept, f"{data_root}/sf0.001").where("copies < 1").count() == 0
+
+
+def test_stages_with_repeated_and_missing_ids(spark, data_root):
+    """Made-up rows: one document three times, and others without an id, of which two are equal."""
+    draw = random.Random(9)
+    text = lambda: " ".join("".join(draw.choices("abcdef", k=5)) for _ in range(60))
+    same_text, lone = text(), text()
+    made = [(1, same_text, "en", "s")] * 3 + [(None, lone, "en", "s")] * 2 + [(None, text(), "en", None), (2, text(), "en", "s")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, source string")
+    tables = f"{data_root}/sf0.001"
+    for stage, left in ((stages.keep_known_languages, 7), (stages.drop_repeated_lines, 7), (stages.drop_benchmark_text, 7), (stages.keep_one_of_each_group, 4)):
+        kept = stage(spark, docs, tables)
+        assert kept.columns == docs.columns and sorted(map(str, kept.collect())) == sorted(map(str, docs.collect() if left == 7 else docs.distinct().collect()))
+    assert stages.mix_to_targets(spark, docs, tables).count() <= 7
+    benchmark = spark.createDataFrame([("a", lone)], BENCHMARK)
+    assert contamination.clean_documents(docs, benchmark).count() == 5
