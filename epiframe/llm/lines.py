@@ -6,7 +6,7 @@ shorter.  Lines that share a key are verified with a banded bit-parallel edit di
 by many lines are replaced by finer ones: of many segments, similar lines agree on all but one.
 
 Edits are bytes of UTF-8 inserted, deleted or changed.  Defined results: null and empty texts have no
-lines; lines under ``MIN_BYTES`` always stay; the first of several equal or similar lines stays, also
+lines; lines without a visible character always stay; lines under ``MIN_BYTES`` go only if they are equal; the first of several equal or similar lines stays, also
 within a document if they are equal; every document stays, if need be with an empty text; an empty
 table gives an empty table; rows that repeat a ``doc_id`` are one document; rows without one come
 last; other columns are not looked at.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.arrays import mixed, prefix_hashes, slices, span_hashes, word_spans
+from epiframe.llm.arrays import SPACED, mixed, prefix_hashes, slices, span_hashes, word_spans
 from epiframe.llm.carried import carried, row_id, schema_with
 from epiframe.session import new_work_folder
 
@@ -70,11 +70,12 @@ def _keys(sums: np.ndarray, start: np.ndarray, end: np.ndarray, segments: int) -
     return np.concatenate(keys), np.concatenate(own)
 
 
-def _long_lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, end, document and hash of the lines that count, and the running hash sums."""
     start, end, first = word_spans(data, bounds, _LINE)
     document = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    keep = end - start >= MIN_BYTES
+    visible = np.concatenate([[0], np.cumsum(SPACED[data])])
+    keep = visible[end] > visible[start]
     sums = prefix_hashes(data)
     start, end = start[keep], end[keep]
     return start, end, document[keep], span_hashes(sums, start, end), sums
@@ -85,10 +86,11 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["key", "own", "line", "doc_id"]
     for batch in batches:
         for rows, data, bounds in slices(batch):
-            start, end, document, line, sums = _long_lines(data, bounds)
+            start, end, document, line, sums = _lines(data, bounds)
             ids = rows.column("doc_id").to_numpy()[document]
             yield pa.record_batch([pa.nulls(len(line), pa.int64()), pa.nulls(len(line), pa.bool_()), pa.array(line.view(np.int64)), pa.array(ids)], names)
-            once = np.unique(line, return_index=True)[1]
+            long = np.flatnonzero(end - start >= MIN_BYTES)
+            once = long[np.unique(line[long], return_index=True)[1]]
             key, own = _keys(sums, start[once], end[once], 2)
             times = len(key) // max(1, len(once))
             yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(own), pa.array(np.tile(line[once], times).view(np.int64)),
@@ -100,7 +102,7 @@ def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, bounds in slices(batch):
-                start, end, document, line, _ = _long_lines(data, bounds)
+                start, end, document, line, _ = _lines(data, bounds)
                 lists = rows.column("lines")
                 flat = lists.flatten().to_numpy()
                 owner = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
@@ -165,7 +167,7 @@ def drop_lines(documents: DataFrame) -> DataFrame:
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, bounds in slices(batch):
-                start, end, document, line, _ = _long_lines(data, bounds)
+                start, end, document, line, _ = _lines(data, bounds)
                 first = np.searchsorted(document, np.arange(len(part) + 1))
                 raw, kept, removed = data.tobytes(), [], []
                 for d, listed in enumerate(part.column("gone").to_pylist()):

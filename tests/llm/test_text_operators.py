@@ -195,6 +195,12 @@ def test_line_distance_and_removal(spark):
     assert all(got[10 + i] == ("",) for i in range(20))
 
 
+def test_short_lines_are_removed_if_equal(spark):
+    docs = [(1, "Home\nAll rights reserved."), (2, "Home\n \nHomes\nAll rights reserved."), (3, " \nHome")]
+    got = rows(lines.drop_lines(spark.createDataFrame(docs, "doc_id long, text string")), "text")
+    assert got == {1: (docs[0][1],), 2: (" \nHomes\n",), 3: (" \n",)}
+
+
 def test_language_and_toxicity_on_held_out_texts(spark):
     draw = random.Random(3)
     # Made-up languages of two syllable sets, and made-up insults.
