@@ -1,36 +1,47 @@
-"""Removal of lines that stand, up to one edit, in an earlier document.
-
-A line is split into one segment more than the edits allowed, so that two similar lines agree on
-a segment.  Segment keys carry the line's length; a line also probes the keys of lines one byte
-shorter.  Lines that share a key are verified with a banded bit-parallel edit distance.  Keys shared
-by many lines are replaced by finer ones: of many segments, similar lines agree on all but one.
-
-Edits are bytes of UTF-8 inserted, deleted or changed.  Defined results: null and empty texts have no
-lines; lines without a visible character always stay; lines under ``MIN_BYTES`` go only if they are equal; the first of several equal or similar lines stays, also
-within a document if they are equal; every document stays, if need be with an empty text; an empty
-table gives an empty table; rows that repeat a ``doc_id`` are one document; rows without one come
-last; other columns are not looked at.
+"""Removal of lines that stand, up to some edits, in an earlier document.
+
+The edits allowed grow with the length of the longer line: ``edit_chars * e * e`` characters may differ
+in e edits.  These leave one of e + 1 segments whole, so two similar lines share a stretch of known
+length.  Of every stretch of that length, the characters with the smallest hash are a key; as equal
+stretches have equal keys wherever they stand, similar lines share one.
+
+A line goes if any line of an earlier document is similar.  Lines are first compared with the
+earliest line under each of their keys; only those that are not similar to it meet the others.  Many
+near copies of one line are thus settled with one comparison each.
+
+Edits are characters inserted, deleted or changed.  Defined results: null and empty texts have no
+lines; lines without a visible character always stay; lines under ``MIN_CHARS`` go only if they are
+equal; the first of several equal or similar lines stays, also within a document if they are equal;
+every document stays, if need be with an empty text; an empty table gives an empty table; rows that
+repeat a ``doc_id`` are one document; rows without one come last; other columns are not looked at.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiframe.llm.arrays import SPACED, mixed, prefix_hashes, slices, span_hashes, word_spans
+from epiframe.llm.arrays import SPACED, mixed, prefix_hashes, run_minimum, slices, span_hashes, word_spans
 from epiframe.llm.carried import carried, row_id, schema_with
 from epiframe.session import new_work_folder
 
-MIN_BYTES = 24
-#: Segments of the finer keys, and lines under one key from which they are used.
-FINE_SEGMENTS, CROWD = 16, 64
+#: Shorter lines are only compared for equality.
+MIN_CHARS = 24
+#: A line of so many characters times e * e may differ in e edits.
+EDIT_CHARS = 4
 _LINE = np.arange(256) != 0x0A
 
 
+def allowed_edits(chars: int, edit_chars: int = EDIT_CHARS) -> int:
+    """Edits in which a line of ``chars`` characters may differ from a shorter or equally long one."""
+    return isqrt(chars // edit_chars)
+
+
 def within_one_band(a: bytes, b: bytes, limit: int = 1) -> bool:
     """Whether ``a`` becomes ``b`` with at most ``limit`` edits.
 
@@ -57,17 +68,54 @@ def within_one_band(a: bytes, b: bytes, limit: int = 1) -> bool:
     return distance <= limit
 
 
-def _keys(sums: np.ndarray, start: np.ndarray, end: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each line, each leaving out one segment, and whether they are the line's own."""
-    keys, own = [], []
-    for shorter in (0, 1):
-        size = end - start - shorter
-        for k in range(segments):
-            head, tail = size * k // segments, size - size * (k + 1) // segments
-            keys.append(mixed(span_hashes(sums, start, start + head) * np.uint64(3) + span_hashes(sums, end - tail, end) * np.uint64(5)
-                              + (size * segments + k).astype(np.uint64)))
-            own.append(np.full(len(start), not shorter))
-    return np.concatenate(keys), np.concatenate(own)
+def similar_lines(a: str, b: str, edit_chars: int = EDIT_CHARS) -> bool:
+    """Whether two lines differ in no more edits than the longer one allows."""
+    limit = allowed_edits(max(len(a), len(b)), edit_chars)
+    if abs(len(a) - len(b)) > limit:
+        return False
+    # An edit adds one character at most and takes one at most.
+    x, y = (np.bincount(np.frombuffer(t.encode("utf-32-le"), np.uint32) & 63, minlength=64) for t in (a, b))
+    if max(np.maximum(x - y, 0).sum(), np.maximum(y - x, 0).sum()) > limit:
+        return False
+    for _ in "ab":  # equal beginnings, then equal ends, don't change the distance
+        low, high = 0, min(len(a), len(b))
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if a[:middle] == b[:middle] else (low, middle - 1)
+        a, b = a[low:][::-1], b[low:][::-1]
+    return max(len(a), len(b)) <= limit or within_one_band(a, b, limit)
+
+
+def _keys(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray, edit_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, the index of the line of each, and the characters of every line."""
+    at = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    start, end = np.searchsorted(at, start), np.searchsorted(at, end)
+    chars = end - start
+    edits = np.sqrt(chars // edit_chars).astype(np.int64)
+    keys, lines = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for e in np.unique(np.concatenate([edits, edits + 1])).tolist():
+        least = max(MIN_CHARS, edit_chars * e * e)
+        # Lines that allow e edits, and shorter ones that are within e edits of such a length.
+        chosen = np.flatnonzero((chars >= max(MIN_CHARS, least - e)) & (edits <= e) & (edits >= e - 1))
+        if not e or not len(chosen):
+            continue
+        whole = -(-(least - e) // (e + 1))
+        width = min(whole, max(8, whole // 2))
+        n = chars[chosen] - width + 1
+        chosen, n = chosen[n > 0], n[n > 0]
+        line = np.repeat(chosen, n)
+        place = start[line] + np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
+        span = whole - width + 1
+        if len(line) < span:
+            continue
+        key = run_minimum(span_hashes(sums, at[place], at[place + width]), span)
+        inside = line[:len(key)] == line[span - 1:]
+        key, line = key[inside], line[:len(key)][inside]
+        fresh = np.ones(len(key), bool)
+        fresh[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
+        keys.append(mixed(key[fresh] + np.uint64(e)))
+        lines.append(line[fresh])
+    return np.concatenate(keys), np.concatenate(lines), chars
 
 
 def _lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,20 +129,28 @@ def _lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, end, document[keep], span_hashes(sums, start, end), sums
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line of every document, and the segment keys of each line once in a batch."""
-    names = ["key", "own", "line", "doc_id"]
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line of every document."""
     for batch in batches:
         for rows, data, bounds in slices(batch):
-            start, end, document, line, sums = _lines(data, bounds)
-            ids = rows.column("doc_id").to_numpy()[document]
-            yield pa.record_batch([pa.nulls(len(line), pa.int64()), pa.nulls(len(line), pa.bool_()), pa.array(line.view(np.int64)), pa.array(ids)], names)
-            long = np.flatnonzero(end - start >= MIN_BYTES)
-            once = long[np.unique(line[long], return_index=True)[1]]
-            key, own = _keys(sums, start[once], end[once], 2)
-            times = len(key) // max(1, len(once))
-            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(own), pa.array(np.tile(line[once], times).view(np.int64)),
-                                   pa.array(np.tile(ids[once], times))], names)
+            _, _, document, line, _ = _lines(data, bounds)
+            yield pa.record_batch([pa.array(line.view(np.int64)), pa.array(rows.column("doc_id").to_numpy()[document])], ["line", "doc_id"])
+
+
+def _line_keys(edit_chars: int):
+    """The keys of each line once in a slice, with its first document there."""
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, bounds in slices(batch):
+                start, end, document, line, sums = _lines(data, bounds)
+                ids = rows.column("doc_id").to_numpy()[document]
+                order = np.argsort(ids, kind="stable")
+                once = order[np.unique(line[order], return_index=True)[1]]
+                key, of, chars = _keys(data, sums, start[once], end[once], edit_chars)
+                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(chars[of]), pa.array(line[once][of].view(np.int64)), pa.array(ids[once][of])],
+                                      ["key", "chars", "line", "doc_id"])
+
+    return rows_of
 
 
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -117,52 +173,50 @@ def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").join(lists, "doc_id").mapInArrow(pick, "line long, bytes binary")
 
 
-def _fine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, data, bounds in slices(batch, "bytes"):
-            key, own = _keys(prefix_hashes(data), bounds[:-1], bounds[1:], FINE_SEGMENTS)
-            line = np.tile(rows.column("line").to_numpy(), 2 * FINE_SEGMENTS)
-            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(own), pa.array(line)], ["key", "own", "line"])
-
-
-def _pairs(keys: DataFrame) -> DataFrame:
-    """Different lines under one key, of which one holds the key as its own."""
-    x, y = keys.alias("x"), keys.alias("y")
-    return (x.join(y, F.col("x.key") == F.col("y.key")).where(F.col("x.own") & (F.col("x.line") != F.col("y.line")))
-            .select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct())
-
-
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        good = [within_one_band(a, b) for a, b in zip(batch.column("bytes_a").to_pylist(), batch.column("bytes_b").to_pylist())]
-        yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+def _similar(documents: DataFrame, pairs: DataFrame, edit_chars: int, folder: str) -> DataFrame:
+    """Lines ``a`` of the pairs (``a``, ``a_doc``, ``b``, ``b_doc``) that are similar to their ``b``."""
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [similar_lines(a.decode(), b.decode(), edit_chars) for a, b in zip(batch.column("bytes_a").to_pylist(), batch.column("bytes_b").to_pylist())]
+            yield batch.select(["a"]).filter(pa.array(good, pa.bool_()))
+
+    spark = documents.sparkSession
+    pairs.distinct().write.parquet(f"{folder}-pairs")
+    pairs = spark.read.parquet(f"{folder}-pairs")
+    wanted = pairs.select(F.col("a").alias("line"), F.col("a_doc").alias("doc_id")).union(pairs.select("b", "b_doc")).distinct()
+    _texts(documents, wanted).dropDuplicates(["line"]).write.parquet(f"{folder}-texts")
+    texts = spark.read.parquet(f"{folder}-texts")
+    side = lambda name: texts.select(F.col("line").alias(name), F.col("bytes").alias(f"bytes_{name}"))
+    (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "bytes_a", "bytes_b").mapInArrow(verify, "a long")
+     .distinct().write.parquet(folder))
+    return spark.read.parquet(folder)
 
 
-def drop_lines(documents: DataFrame) -> DataFrame:
+def drop_lines(documents: DataFrame, edit_chars: int = EDIT_CHARS) -> DataFrame:
     """``doc_id``, kept ``text``, ``n_lines`` that count and ``n_removed`` of every document; packed columns stay."""
     spark, folder = documents.sparkSession, new_work_folder(documents.sparkSession, "lines")
     rest, whole = carried(documents), documents
     documents = whole.select(row_id().alias("doc_id"), "text")
-    documents.select("doc_id", "text").mapInArrow(_occurrences, "key long, own boolean, line long, doc_id long").write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-    places = rows.where("key is null").select("line", "doc_id")
+    documents.mapInArrow(_places, "line long, doc_id long").write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
     firsts = places.groupBy("line").agg(F.min("doc_id").alias("first"))
 
-    keys = rows.where("key is not null")
-    shared = (keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.approx_count_distinct("line").alias("lines"))
-              .where("low <> high").select("key", "lines"))
-    keys.join(shared, "key").groupBy("key", "line", "lines").agg(F.max("own").alias("own"), F.min("doc_id").alias("doc_id")).write.parquet(f"{folder}/shared")
+    under = Window.partitionBy("key")
+    (documents.mapInArrow(_line_keys(edit_chars), "key long, chars long, line long, doc_id long").repartition("key").groupBy("key", "line", "chars").agg(F.min("doc_id").alias("doc_id"))
+     .withColumns({"head": F.min(F.struct("doc_id", "line", "chars")).over(under), "last": F.max("doc_id").over(under)})
+     .where(F.col("head.doc_id") < F.col("last")).drop("last").write.parquet(f"{folder}/shared"))
     shared = spark.read.parquet(f"{folder}/shared")
-    _texts(documents, shared.groupBy("line").agg(F.min("doc_id").alias("doc_id"))).dropDuplicates(["line"]).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    crowded = shared.where(F.col("lines") > CROWD).select("line").distinct().join(texts, "line")
-    pairs = _pairs(shared.where(F.col("lines") <= CROWD)).union(_pairs(crowded.mapInArrow(_fine_keys, "key long, own boolean, line long"))).distinct()
-    side = lambda name: texts.select(F.col("line").alias(name), F.col("bytes").alias(f"bytes_{name}"))
-    similar = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "bytes_a", "bytes_b").mapInArrow(_verify, "a long, b long")
-    near = similar.union(similar.select("b", "a")).toDF("line", "other")
-    nearest = near.join(firsts.withColumnRenamed("line", "other"), "other").groupBy("line").agg(F.min("first").alias("near"))
-    cut = firsts.join(nearest, "line", "left").select("line", F.least("first", "near").alias("first"))
-    gone = places.join(cut, "line").where(F.col("first") < F.col("doc_id")).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    near = lambda x, y: F.abs(x - y) <= F.floor(F.sqrt(F.floor(F.greatest(x, y) / edit_chars)))
+    pair = lambda a, b: [F.col(f"{a}line").alias("a"), F.col(f"{a}doc_id").alias("a_doc"), F.col(f"{b}line").alias("b"), F.col(f"{b}doc_id").alias("b_doc")]
+    settled = _similar(documents, shared.where((F.col("head.doc_id") < F.col("doc_id")) & near(F.col("chars"), F.col("head.chars"))).select(*pair("", "head.")),
+                       edit_chars, f"{folder}/settled")
+    open_lines = shared.join(settled.withColumnRenamed("a", "line"), "line", "left_anti")
+    others = (open_lines.alias("x").join(shared.alias("y"), F.col("x.key") == F.col("y.key"))
+              .where((F.col("y.doc_id") < F.col("x.doc_id")) & (F.col("y.line") != F.col("x.head.line")) & near(F.col("x.chars"), F.col("y.chars"))))
+    later = _similar(documents, others.select(*pair("x.", "y.")), edit_chars, f"{folder}/later")
+    similar = settled.union(later).select(F.col("a").alias("line"), F.lit(True).alias("similar"))
+    gone = (places.join(firsts, "line").join(similar, "line", "left").where(F.col("similar") | (F.col("first") < F.col("doc_id")))
+            .groupBy("doc_id").agg(F.collect_set("line").alias("gone")))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

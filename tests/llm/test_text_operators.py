@@ -195,6 +195,24 @@ def test_line_distance_and_removal(spark):
     assert all(got[10 + i] == ("",) for i in range(20))
 
 
+def test_lines_with_more_edits_the_longer_they_are(spark):
+    """Made-up lines with accents, each followed by a copy with some characters changed, taken out or put in."""
+    draw, texts = random.Random(6), []
+    for size in [*range(27, 120, 3), 200, 399, 400, 700, 1500]:
+        line = "".join(draw.choices("abcdeé天 ", k=size - 1)) + "."
+        texts.append(line)
+        for edits in (lines.allowed_edits(size), lines.allowed_edits(size) + 3):
+            copy = line
+            for k in range(edits):
+                at = (2 * k + 1) * len(copy) // (2 * edits)
+                copy = copy[:at] + draw.choice(["", "X", "X" + copy[at]]) + copy[at + 1:]
+            texts.append(copy)
+    got = rows(lines.drop_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "n_removed")
+    want = {i: (int(any(min(len(t), len(other)) >= lines.MIN_CHARS and lines.similar_lines(t, other) for other in texts[:i])),) for i, t in enumerate(texts)}
+    same(got, want)
+    assert sum(n for n, in want.values()) >= len(texts) // 3
+
+
 def test_short_lines_are_removed_if_equal(spark):
     docs = [(1, "Home\nAll rights reserved."), (2, "Home\n \nHomes\nAll rights reserved."), (3, " \nHome")]
     got = rows(lines.drop_lines(spark.createDataFrame(docs, "doc_id long, text string")), "text")
