@@ -37,9 +37,9 @@ from epiframe.session import new_work_folder
 
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SLICE = 4 << 20
+_SLICE = 1 << 20
 #: Words that a task remembers before it starts anew.
-_KNOWN_WORDS = 1 << 20
+_KNOWN_WORDS = 250_000
 #: Words that are encoded as one text.
 _TOGETHER = 64
 _ID_BITS = 20
@@ -266,13 +266,12 @@ def align_tokens(documents: DataFrame, files: TokenizerFiles) -> DataFrame:
         names, book = ["doc_id", "n_a", "n_b", "groups", "links"], WordBook(files)
         sums = lambda values: np.concatenate([[0], np.cumsum(values)])
         for batch in batches:
-            texts = batch.column("text").cast(pa.large_string())
-            some = pc.greater(pc.fill_null(pc.binary_length(texts), 0), 0)
+            some = pc.greater(pc.fill_null(pc.binary_length(batch.column("text")), 0), 0)
             bare = batch.filter(pc.invert(some)).column("doc_id")
             zeros = pa.array(np.zeros(len(bare), np.int64))
             yield pa.record_batch([bare, zeros, zeros, pa.array([""] * len(bare), pa.string()), pa.array([[]] * len(bare), pa.list_(pa.int32()))], names)
-            spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts.filter(some), pa.scalar(" ", pa.large_string()))
-            for rows, data, bounds in slices(pa.record_batch([batch.column("doc_id").filter(some), spaced], ["doc_id", "text"]), limit=_SLICE):
+            for rows, data, bounds in slices(batch.filter(some), limit=_SLICE):
+                data, bounds = np.insert(data, bounds[:-1], 0x20), bounds + np.arange(len(bounds))
                 which, first = book.look_up(data, bounds)
                 lost = sums(book.n_links[which] == 0)[first]
                 whole = lost[1:] == lost[:-1]
