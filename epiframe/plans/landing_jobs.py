@@ -9,6 +9,9 @@ is computed twice.  Output folder layout: ``result/`` (Parquet), ``text/`` (part
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +21,8 @@ from epiframe.functions.expressions import deceased, sex_label
 from epiframe.operators.aggregates import argmax_by_key, flag_prevalence_columns, rate_per_period, sum_by_key
 from epiframe.plans.patients import PROFILE_COLUMNS, PROFILE_FLAGS
 from epiframe.plans.regions import AVERAGE_COLUMNS
-from epiframe.sources.landing import valid_rows
-from epiframe.sources.layouts import COUNTRY_SAMPLES, PATIENTS, PROVINCE_CASES, REGION_DAILY, SUPPLIES
+from epiframe.sources.landing import BAD, classify_lines, layout_headers, project_fields, valid_rows
+from epiframe.sources.layouts import COUNTRY_SAMPLES, LAYOUTS, PATIENTS, PROVINCE_CASES, REGION_DAILY, SUPPLIES, Layout
 from epiframe.sources.text_results import keyed_lines, tuple_lines, write_lines
 
 REGIONS_PER_DAY = 21
@@ -35,6 +38,46 @@ def _quarantine(bad: DataFrame, out_dir: str) -> None:
     bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
 
 
+def supplier_leaders(rows: DataFrame) -> DataFrame:
+    """Per category, the supplier with the most units; '' and 0 if nobody supplied any."""
+    totals = sum_by_key(rows.select("category", "supplier", "quantity"), ["category", "supplier"], ["quantity"])
+    return argmax_by_key(totals, "category", "supplier", "quantity")
+
+
+def province_series(rows: DataFrame) -> DataFrame:
+    """Cumulative counts of all provinces, one row per line."""
+    return rows.select("province", F.to_date(F.substring_index("reported_at", "T", 1)).alias("report_date"), "total_cases")
+
+
+def region_averages(rows: DataFrame, regions_per_day: int = REGIONS_PER_DAY) -> DataFrame:
+    """Six daily averages per region; days = valid lines div ``regions_per_day``.
+
+    Deaths and recovered come from the region's last line by file name then line number.
+    """
+    flows = {"avg_hospitalized": "hospitalized", "avg_intensive_care": "intensive_care",
+             "avg_home_isolation": "home_isolation", "avg_new_positives": "new_positives"}
+    counters = {"avg_deaths": "deaths", "avg_recovered": "recovered"}
+    return rate_per_period(rows.withColumn("_pos", F.struct("file_name", "line_no")), "region", flows, counters, "_pos",
+                           regions_per_day).select("region", *AVERAGE_COLUMNS)
+
+
+def mortality_profile(rows: DataFrame) -> DataFrame:
+    """Mean age and share with each condition among the deceased, by sex; pregnancy only for females."""
+    cohort = rows.where(deceased("date_died") & F.col("sex").isin("1", "2")).withColumn("sex", sex_label("sex"))
+    aggs = [F.avg(F.col("age").cast("double")).alias("avg_age")]
+    aggs += flag_prevalence_columns(PROFILE_FLAGS, F.count(F.lit(1)))
+    return (cohort.groupBy("sex").agg(*aggs)
+            .withColumn("pct_pregnant", F.when(F.col("sex") == "female", F.col("pct_pregnant"))))
+
+
+def country_means(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("country").agg(F.avg("percentage").alias("mean_percentage"))
+
+
+def category_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("category").agg(F.sum("amount").alias("total_amount"))
+
+
 def supplier_leaders_job(lines: DataFrame, out_dir: str, store: CellStore | None = None) -> DataFrame:
     """Per category, the supplier with the most units among valid supply lines.
 
@@ -44,8 +87,7 @@ def supplier_leaders_job(lines: DataFrame, out_dir: str, store: CellStore | None
     spark = lines.sparkSession
     rows, bad = valid_rows(lines, SUPPLIES)
     _quarantine(bad, out_dir)
-    totals = sum_by_key(rows.select("category", "supplier", "quantity"), ["category", "supplier"], ["quantity"])
-    result = _materialise(spark, argmax_by_key(totals, "category", "supplier", "quantity"), out_dir)
+    result = _materialise(spark, supplier_leaders(rows), out_dir)
     write_lines(keyed_lines(result, "category", ["supplier", "quantity"]), f"{out_dir}/text")
     if store is not None:
         store.put(to_cells(result, "category", ["supplier", "quantity"]))
@@ -61,10 +103,7 @@ def province_series_job(lines: DataFrame, province: str, out_dir: str, store: Ce
     spark = lines.sparkSession
     rows, bad = valid_rows(lines, PROVINCE_CASES.with_dates(1))
     _quarantine(bad, out_dir)
-    series = (rows.where(F.col("province") == F.lit(province))
-              .select("province", F.to_date(F.substring_index("reported_at", "T", 1)).alias("report_date"),
-                      "total_cases"))
-    result = _materialise(spark, series, out_dir)
+    result = _materialise(spark, province_series(rows.where(F.col("province") == F.lit(province))), out_dir)
     write_lines(keyed_lines(result, "province", ["report_date", "total_cases"]), f"{out_dir}/text")
     if store is not None:
         per_date = (result.groupBy("province", F.col("report_date").cast("string").alias("qualifier"))
@@ -92,13 +131,7 @@ def region_averages_job(lines: DataFrame, out_dir: str, store: CellStore | None
     spark = lines.sparkSession
     rows, bad = valid_rows(lines, REGION_DAILY, keep=("line_id", "file_name", "line_no"))
     _quarantine(bad, out_dir)
-    rows = rows.withColumn("_pos", F.struct("file_name", "line_no"))
-    flows = {"avg_hospitalized": "hospitalized", "avg_intensive_care": "intensive_care",
-             "avg_home_isolation": "home_isolation", "avg_new_positives": "new_positives"}
-    counters = {"avg_deaths": "deaths", "avg_recovered": "recovered"}
-    averages = rate_per_period(rows, "region", flows, counters, "_pos", regions_per_day).select(
-        "region", *AVERAGE_COLUMNS)
-    result = _materialise(spark, averages, out_dir)
+    result = _materialise(spark, region_averages(rows, regions_per_day), out_dir)
     write_lines(tuple_lines(result, "region", AVERAGE_COLUMNS), f"{out_dir}/text")
     if store is not None:
         store.put(to_cells(result, "region", AVERAGE_COLUMNS))
@@ -113,12 +146,7 @@ def mortality_profile_job(lines: DataFrame, out_dir: str, store: CellStore | Non
     spark = lines.sparkSession
     rows, bad = valid_rows(lines, PATIENTS)
     _quarantine(bad, out_dir)
-    cohort = rows.where(deceased("date_died") & F.col("sex").isin("1", "2")).withColumn("sex", sex_label("sex"))
-    aggs = [F.avg(F.col("age").cast("double")).alias("avg_age")]
-    aggs += flag_prevalence_columns(PROFILE_FLAGS, F.count(F.lit(1)))
-    profile = (cohort.groupBy("sex").agg(*aggs)
-               .withColumn("pct_pregnant", F.when(F.col("sex") == "female", F.col("pct_pregnant"))))
-    result = _materialise(spark, profile, out_dir)
+    result = _materialise(spark, mortality_profile(rows), out_dir)
     write_lines(tuple_lines(result, "sex", PROFILE_COLUMNS), f"{out_dir}/text")
     if store is not None:
         store.put(to_cells(result, "sex", PROFILE_COLUMNS))
@@ -130,8 +158,7 @@ def country_mean_job(lines: DataFrame, out_dir: str) -> DataFrame:
     spark = lines.sparkSession
     rows, bad = valid_rows(lines, COUNTRY_SAMPLES)
     _quarantine(bad, out_dir)
-    means = rows.groupBy("country").agg(F.avg("percentage").alias("mean_percentage"))
-    result = _materialise(spark, means, out_dir)
+    result = _materialise(spark, country_means(rows), out_dir)
     write_lines(tuple_lines(result, "country", ["mean_percentage"]), f"{out_dir}/text")
     return result
 
@@ -141,12 +168,50 @@ def category_spend_job(lines: DataFrame, out_dir: str) -> DataFrame:
     spark = lines.sparkSession
     rows, bad = valid_rows(lines, SUPPLIES)
     _quarantine(bad, out_dir)
-    totals = rows.groupBy("category").agg(F.sum("amount").alias("total_amount"))
-    result = _materialise(spark, totals, out_dir)
+    result = _materialise(spark, category_totals(rows), out_dir)
     write_lines(tuple_lines(result, "category", ["total_amount"]), f"{out_dir}/text")
     return result
 
 
+def _results(df: DataFrame, report: str, key: str, numbers: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
+    """A report's result in long form: ``report, key, metric, label, value``; NULL results give no row."""
+    entries = [F.struct(F.lit(c).alias("metric"), F.col(c).alias("label"), F.lit(None).cast("double").alias("value")) for c in labels]
+    entries += [F.struct(F.lit(c).alias("metric"), F.lit(None).cast("string").alias("label"), F.col(c).cast("double").alias("value")) for c in numbers]
+    return (df.select(F.lit(report).alias("report"), F.col(key).alias("key"), F.explode(F.array(*entries)).alias("r"))
+            .select("report", "key", "r.*").where("label IS NOT NULL OR value IS NOT NULL"))
+
+
+def all_reports_job(lines: DataFrame, out_dir: str) -> DataFrame:
+    """All six reports over one classification of the lines, as one long table.
+
+    The header texts are written first: a small table, which the join with the lines can broadcast by its size.  The lines are
+    then classified once and written by layout and outcome under ``lines/``, where the reports read only the valid lines of
+    their layout and ``quarantine/`` takes the bad ones with their reason, file and line number.
+    The series has one value per province and date, the largest if a date is repeated.
+    """
+    spark = lines.sparkSession
+    layout_headers(lines).write.mode("errorifexists").parquet(f"{out_dir}/headers")
+    layouts = LAYOUTS | {PROVINCE_CASES.name: PROVINCE_CASES.with_dates(1)}
+    (classify_lines(lines, spark.read.parquet(f"{out_dir}/headers"), layouts)
+     .write.mode("errorifexists").partitionBy("source", "outcome").parquet(f"{out_dir}/lines"))
+    classified = spark.read.parquet(f"{out_dir}/lines")
+    _quarantine(classified.where(F.col("outcome") == BAD).select("line_id", "source", "file_name", "line_no", "reason", "line"), out_dir)
+
+    def rows(layout: Layout) -> DataFrame:
+        return project_fields(classified, layout, ("file_name", "line_no"))
+
+    series = (province_series(rows(PROVINCE_CASES)).groupBy("province", "report_date").agg(F.max("total_cases").cast("double").alias("value"))
+              .select(F.lit("province_series_job").alias("report"), F.col("province").alias("key"), F.col("report_date").cast("string").alias("metric"),
+                      F.lit(None).cast("string").alias("label"), "value"))
+    results = [
+        _results(supplier_leaders(rows(SUPPLIES)), "supplier_leaders_job", "category", ["quantity"], ["supplier"]), series,
+        _results(region_averages(rows(REGION_DAILY)), "region_averages_job", "region", AVERAGE_COLUMNS),
+        _results(mortality_profile(rows(PATIENTS)), "mortality_profile_job", "sex", PROFILE_COLUMNS),
+        _results(country_means(rows(COUNTRY_SAMPLES)), "country_mean_job", "country", ["mean_percentage"]),
+        _results(category_totals(rows(SUPPLIES)), "category_spend_job", "category", ["total_amount"])]
+    return reduce(DataFrame.unionByName, results)
+
+
 def _valid_sql(source: str, extra: str = "") -> str:
     from epiframe.sources.landing import _classified_sql
     return f"SELECT * FROM ({_classified_sql()}) WHERE source = '{source}' AND outcome = 'good' {extra}"
@@ -214,3 +279,18 @@ SELECT sex, AVG(CAST(f[9] AS DOUBLE)) AS avg_age,
          AS pct_pregnant
 FROM d GROUP BY sex
 """
+
+
+def _all_reports_sql() -> str:
+    series = PROVINCE_SERIES_JOB_SQL.split("AND f[8] = (")[0]
+    long = [f"SELECT 'province_series_job' AS report, province AS key, CAST(report_date AS VARCHAR) AS metric, NULL AS label, "
+            f"CAST(MAX(total_cases) AS DOUBLE) AS value FROM ({series}) GROUP BY ALL",
+            f"SELECT 'supplier_leaders_job', category, 'supplier', supplier, NULL FROM ({SUPPLIER_LEADERS_JOB_SQL})"]
+    numbers = [("supplier_leaders_job", "category", ["quantity"], SUPPLIER_LEADERS_JOB_SQL), ("region_averages_job", "region", AVERAGE_COLUMNS, REGION_AVERAGES_JOB_SQL),
+               ("mortality_profile_job", "sex", PROFILE_COLUMNS, MORTALITY_PROFILE_JOB_SQL), ("country_mean_job", "country", ["mean_percentage"], COUNTRY_MEAN_JOB_SQL),
+               ("category_spend_job", "category", ["total_amount"], CATEGORY_SPEND_JOB_SQL)]
+    long += [f"SELECT '{report}', {key}, '{c}', NULL, {c} FROM ({sql}) WHERE {c} IS NOT NULL" for report, key, columns, sql in numbers for c in columns]
+    return " UNION ALL ".join(long)
+
+
+ALL_REPORTS_JOB_SQL = _all_reports_sql()

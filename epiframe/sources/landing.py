@@ -240,38 +240,6 @@ FROM ({_classified_sql()}) WHERE source = 'supplies' AND outcome = 'good'
 """
 
 
-def file_lines(spark, path: str, source: str, stream: bool = False) -> DataFrame:
-    """Lines of raw text files with what is needed to number them, from a folder or a stream of new files."""
-    reader = spark.readStream if stream else spark.read
-    return reader.format("text").load(path).select(
-        F.lit(source).alias("source"), F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Landing lines with ``line_no`` (from 1 in each file) and ``line_id``, in the order of the files.
-
-    A large file is read in blocks by several tasks.  Lines are numbered within their block, and each
-    block starts after the lines of the blocks before it, so no task sees a whole file.
-    """
-    block, before = ["file_name", "_block"], Window.partitionBy("file_name").orderBy("_block")
-    placed = lines.withColumn("_id", F.monotonically_increasing_id())
-    starts = (lines.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_start", F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n"))
-    return (placed.withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy("_id"))).join(starts, block)
-            .withColumn("line_no", (F.col("_start") + F.col("_rank")).cast("bigint"))
-            .select(F.xxhash64("file_name", "line_no").alias("line_id"), "source", "file_name", "line_no", "line", "arrived_at"))
-
-
-def read_landing_files(spark, path: str, source: str) -> DataFrame:
-    """Raw comma-separated files of one layout as landing lines, ready for the jobs.
-
-    ``line_id`` is a hash of file and line number, and ``arrived_at`` the file's modification time.
-    """
-    return number_lines(file_lines(spark, path, source))
-
-
 def read_delimited(spark, path: str, layout: Layout, header: str | None = None,
                    keep: Iterable[str] = ("file_name",)) -> tuple[DataFrame, DataFrame]:
     """Read a file or folder of comma-separated lines into ``(typed valid rows, quarantined lines)``.
@@ -279,7 +247,9 @@ def read_delimited(spark, path: str, layout: Layout, header: str | None = None,
     Quotes have no meaning.  For a layout with a header, every line equal to ``header`` is dropped
     wherever it occurs; without ``header`` the first line of each file is taken.
     """
-    lines = read_landing_files(spark, path, layout.name)
+    from epiframe.sources.landing_folder import read_landing_folder
+
+    lines = read_landing_folder(spark, path, layout.name)
     if not layout.has_header:
         headers = spark.createDataFrame([], "source string, header string")
     elif header is None:

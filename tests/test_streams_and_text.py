@@ -157,7 +157,7 @@ def test_numbers_and_names_survive_text(spark):
 
 def test_jobs_on_real_files(spark, tmp_path):
     from epiframe.plans.landing_jobs import region_averages_job
-    from epiframe.sources.landing import read_landing_files
+    from epiframe.sources.landing_folder import read_landing_folder
     from epiframe.streaming.replay import append_landing_lines
 
     # Invented bulletins: a header, repeated midway, and deaths that are revised downwards.
@@ -165,11 +165,11 @@ def test_jobs_on_real_files(spark, tmp_path):
     line = lambda deaths: ",".join(["x"] * 4 + ["North"] + ["x"] * 2 + ["1", "2", "x", "3", "x", "4", "5", str(deaths)])
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "a.csv").write_text("\n".join([header, *[line(5)] * 10, header, *[line(9)] * 10, line(7)]) + "\n")
-    lines = read_landing_files(spark, str(tmp_path / "drop"), "region_daily")
+    lines = read_landing_folder(spark, str(tmp_path / "drop"), "region_daily")
     assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, 24))
     row = region_averages_job(lines, str(tmp_path / "out")).first().asDict()
     assert (row["region"], row["avg_deaths"], row["avg_hospitalized"]) == ("North", 7.0, 21.0)
     for _ in range(2):
-        append_landing_lines(spark, str(tmp_path / "drop"), "region_daily", str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+        append_landing_lines(spark, str(tmp_path / "drop"), str(tmp_path / "table"), str(tmp_path / "checkpoint"), "region_daily")
     table = spark.read.parquet(str(tmp_path / "table"))
     assert sorted((r.line_no, r.line) for r in table.collect()) == sorted((r.line_no, r.line) for r in lines.collect())
