@@ -194,3 +194,29 @@ def retrieve_result(cells: DataFrame, row_key: str | None = None, qualifiers: li
         return newest.select("row_key", "qualifier", "value")
     return (newest.where(F.col("qualifier").isin(qualifiers))
             .groupBy("row_key").pivot("qualifier", qualifiers).agg(F.first("value")))
+
+
+def published_results(cells: DataFrame, results: dict[str, Sequence[str]], family: str = "result") -> DataFrame:
+    """Published result rows: ``result``, ``row_key`` and ``fields``, a map from qualifier to its newest text.
+
+    ``results`` names the qualifiers of each published table; other cells are ignored.  A cell whose newest value is NULL is left
+    out of the map, but keeps its row; an empty text is a value.  A row key with cells of two tables gives two rows.
+    """
+    result = F.lit(None).cast("string")
+    for name, qualifiers in results.items():
+        result = F.when(F.col("qualifier").isin(*qualifiers), name).otherwise(result)
+    newest = latest_cells(cells.where((F.col("family") == family) & F.col("qualifier").isin(*[q for qs in results.values() for q in qs])))
+    # A row has at most one entry per qualifier of its table.
+    entries = F.array_sort(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("qualifier", "value"))))
+    return newest.groupBy(result.alias("result"), "row_key").agg(F.map_from_entries(entries).alias("fields"))
+
+
+def published_results_sql(results: dict[str, Sequence[str]]) -> str:
+    quoted = {name: ", ".join(f"'{q}'" for q in qualifiers) for name, qualifiers in results.items()}
+    names = " ".join(f"WHEN qualifier IN ({q}) THEN '{name}'" for name, q in quoted.items())
+    where = f"WHERE family = 'result' AND qualifier IN ({', '.join(quoted.values())})"
+    return f"""
+SELECT CASE {names} END AS result, row_key,
+       map_from_entries(COALESCE(list((qualifier, value) ORDER BY qualifier) FILTER (WHERE value IS NOT NULL), [])) AS fields
+FROM ({_NEWEST_SQL.format(where=where)}) GROUP BY ALL
+"""

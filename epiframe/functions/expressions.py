@@ -50,6 +50,12 @@ def safe_divide(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def iso_date(text: str | Column) -> Column:
+    """The date when the whole text is a valid YYYY-MM-DD date, else NULL."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date"))
+
+
 def date_before_t(text: str | Column) -> Column:
     """The calendar date written before the first 'T' of an ISO local timestamp, with no zone shift.
 

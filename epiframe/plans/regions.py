@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.functions.expressions import date_before_t
 from epiframe.operators.aggregates import count_periods as count_periods_op
 from epiframe.operators.aggregates import rate_per_period
-from epiframe.operators.series import panel_gaps
+from epiframe.operators.series import day_values, panel_gaps
 from epiframe.operators.transforms import stack_metrics
 
 REGIONS_PER_DAY = 21
@@ -155,3 +156,34 @@ SELECT region_code, region_name, CAST(reported_at AS DATE) AS day, intensive_car
 FROM region_bulletins
 WINDOW w AS (PARTITION BY region_code ORDER BY reported_at ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+
+def province_region_reconciliation(province_reports: DataFrame, region_bulletins: DataFrame) -> DataFrame:
+    """Per region and day: the provinces' case counts added up, the region's own total, and their difference.
+
+    Both sides count with their latest report of the day (the largest if tied), and cases not yet assigned to a province count
+    like one.  Days that only one side reports stay, with NULL for the other.
+    """
+    provinces = day_values(province_reports.withColumn("day", date_before_t("reported_at")).where("day IS NOT NULL"),
+                           ["region_code", "province_code"], "day", "reported_at", ["total_cases"])
+    provinces = provinces.groupBy("region_code", "day").agg(F.count(F.lit(1)).alias("provinces"), F.sum("total_cases").alias("province_cases"))
+    own = region_bulletins.select("region_code", F.to_date("reported_at").alias("day"), "reported_at",
+                                  (F.col("total_positives") + F.col("recovered") + F.col("deaths")).alias("region_cases"))
+    own = day_values(own, ["region_code"], "day", "reported_at", ["region_cases"])
+    return (provinces.join(own, ["region_code", "day"], "full_outer")
+            .select("region_code", "day", F.coalesce("provinces", F.lit(0)).alias("provinces"), "province_cases", "region_cases",
+                    (F.col("province_cases") - F.col("region_cases")).alias("difference")))
+
+
+PROVINCE_REGION_RECONCILIATION_SQL = """
+WITH p AS (
+  SELECT region_code, province_code, TRY_CAST(split_part(reported_at, 'T', 1) AS DATE) AS day, total_cases
+  FROM province_reports WHERE regexp_full_match(split_part(reported_at, 'T', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY region_code, province_code, day ORDER BY reported_at DESC, total_cases DESC) = 1),
+s AS (SELECT region_code, day, COUNT(*) AS provinces, CAST(SUM(total_cases) AS BIGINT) AS province_cases FROM p WHERE day IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT region_code, CAST(reported_at AS DATE) AS day, total_positives + recovered + deaths AS region_cases FROM region_bulletins
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY region_code, day ORDER BY reported_at DESC, region_cases DESC) = 1)
+SELECT region_code, day, COALESCE(provinces, 0) AS provinces, province_cases, region_cases, province_cases - region_cases AS difference
+FROM s FULL JOIN r USING (region_code, day)
+"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.plans import cases, patients, positivity, procurement, regions
+from epiframe.plans import cases, forecast, organisations, patients, positivity, procurement, regions, survival
+from epiframe.session import new_work_folder
 from epiframe.sources.tables import (PATIENT_RECORDS, POSITIVITY_SAMPLES, PROCUREMENTS, PROVINCE_REPORTS,
                                      REGION_BULLETINS, read_table)
 
@@ -187,9 +190,26 @@ def late_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the registry's publications into a new current-state table (one row per record_id,
     newest publication wins) and show record_id, updated_at, date_died, icu and died."""
-    from epiframe.session import new_work_folder
     folder = new_work_folder(spark, "current-records")
     state = patients.merge_into_current_state(None, _patients(spark, tables_dir))
     state.write.mode("errorifexists").parquet(folder)
     current = spark.read.parquet(folder)
     return current.select("record_id", "updated_at", "date_died", "icu", patients.deceased("date_died").alias("died"))
+
+
+# Reports over several tables, and those that write tables of their own.
+
+def province_region_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.province_region_reconciliation(_provinces(spark, tables_dir), _regions(spark, tables_dir))
+
+
+def region_forecast_job(spark: SparkSession, tables_dir: str, cutoff: dt.date | None = None) -> DataFrame:
+    return forecast.region_forecast(_regions(spark, tables_dir), cutoff)
+
+
+def hospital_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival.hospital_survival_curve(_patients(spark, tables_dir))
+
+
+def supplier_organisations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return organisations.supplier_organisations(_procurements(spark, tables_dir), new_work_folder(spark, "organisations"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiframe.cells import ops
 from epiframe.cells.store import CellStore
-from epiframe.plans import patients, procurement
+from epiframe.plans import patients, procurement, regions
 from epiframe.session import new_work_folder
 from epiframe.sources.tables import PATIENT_RECORDS, PROCUREMENTS, RESULT_CELLS, read_table, table_path
 
@@ -74,3 +74,15 @@ def publish_mortality_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = ops.to_cells(profile, "sex", patients.PROFILE_COLUMNS, number_text="plain")
     version = store.put(cells)
     return store.cells().where(F.col("version") == version).select("row_key", "family", "qualifier", "value")
+
+
+# Qualifiers of the tables that the jobs publish.
+PUBLISHED_RESULTS = {"supplier_leaders": ["supplier", "quantity"], "region_averages": regions.AVERAGE_COLUMNS,
+                     "mortality_profile": patients.PROFILE_COLUMNS}
+
+
+def published_results_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.published_results(_cells(spark, tables_dir), PUBLISHED_RESULTS)
+
+
+PUBLISHED_RESULTS_LOOKUP_SQL = ops.published_results_sql(PUBLISHED_RESULTS)

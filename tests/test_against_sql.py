@@ -3,7 +3,7 @@
 import pytest
 
 from epiframe.cells import ops as cell_ops
-from epiframe.plans import cases, landing_jobs, patients, positivity, procurement, regions
+from epiframe.plans import cases, landing_jobs, patients, positivity, procurement, regions, survival
 from epiframe.reports import batch, cells, jobs, landing, streams
 from epiframe.sources import landing as landing_sql
 from epiframe.streaming import stateful as stateful_sql
@@ -50,6 +50,9 @@ BATCH = [
     (cells.cell_version_history, cell_ops.CELL_VERSION_HISTORY_SQL, False),
     (cells.drop_cell_family, cell_ops.DROP_CELL_FAMILY_SQL, False),
     (cells.province_series_wide, cell_ops.PROVINCE_SERIES_WIDE_SQL, False),
+    (cells.published_results_lookup, cells.PUBLISHED_RESULTS_LOOKUP_SQL, False),
+    (batch.province_region_reconciliation, regions.PROVINCE_REGION_RECONCILIATION_SQL, False),
+    (batch.hospital_survival_curve, survival.HOSPITAL_SURVIVAL_CURVE_SQL, False),
     (cells.province_series_lookup, cell_ops.PROVINCE_SERIES_LOOKUP_SQL, True),
     (landing.parse_supply_lines, landing_sql.PARSE_SUPPLY_LINES_SQL, False),
     (landing.quarantine_bad_lines, landing_sql.QUARANTINE_BAD_LINES_SQL, False),
