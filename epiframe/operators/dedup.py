@@ -44,14 +44,6 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFram
             .select(*df.columns))
 
 
-def merge_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """Upsert ``updates`` into a current-state table: per key the newer row wins.
-
-    Running it again with the same updates gives the same table.
-    """
-    return latest_by_key(current.unionByName(updates.select(*current.columns)), keys, order_by)
-
-
 def consecutive_changes(df: DataFrame, key: str, order_by: str, watched: Sequence[str]) -> DataFrame:
     """Consecutive versions of a key whose watched columns differ (NULL-safe).
 

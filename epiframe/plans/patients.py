@@ -289,14 +289,3 @@ SELECT sex, CASE WHEN sex = 'female'
                  ELSE [{', '.join(PROFILE_COLUMNS[:-1])}] END AS metrics
 FROM ({MORTALITY_PROFILE_BY_SEX_SQL})
 """
-
-
-def merge_into_current_state(current: DataFrame | None, publications: DataFrame) -> DataFrame:
-    """Upsert registry publications into a current-state table: per record_id the newest wins.
-
-    Merging the same publications again yields the same table.
-    """
-    from epiframe.operators.dedup import merge_latest
-    if current is None:
-        return latest_by_key(publications, ["record_id"], "updated_at")
-    return merge_latest(current, publications, ["record_id"], "updated_at")

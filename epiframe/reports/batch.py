@@ -10,6 +10,7 @@ from epiframe.plans import cases, forecast, organisations, patients, positivity,
 from epiframe.session import new_work_folder
 from epiframe.sources.tables import (PATIENT_RECORDS, POSITIVITY_SAMPLES, PROCUREMENTS, PROVINCE_REPORTS,
                                      REGION_BULLETINS, read_table)
+from epiframe.sources.current_state import CurrentState
 
 
 def _procurements(spark, d):
@@ -187,14 +188,17 @@ def late_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return positivity.late_samples(_samples(spark, tables_dir))
 
 
-def latest_patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the registry's publications into a new current-state table (one row per record_id,
-    newest publication wins) and show record_id, updated_at, date_died, icu and died."""
-    folder = new_work_folder(spark, "current-records")
-    state = patients.merge_into_current_state(None, _patients(spark, tables_dir))
-    state.write.mode("errorifexists").parquet(folder)
-    current = spark.read.parquet(folder)
-    return current.select("record_id", "updated_at", "date_died", "icu", patients.deceased("date_died").alias("died"))
+def latest_patient_records(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the registry's publications into a current-state table and show record_id, updated_at, date_died, icu and died.
+
+    ``table`` is the folder of the table, which a first run makes; by default a new one.  Of an existing table only the
+    buckets with news are rewritten.
+    """
+    records = _patients(spark, tables_dir)
+    state = CurrentState(spark, table or new_work_folder(spark, "current-records"), ["record_id"], "updated_at")
+    state.merge(records)
+    current = state.rows()
+    return (records.limit(0) if current is None else current).select("record_id", "updated_at", "date_died", "icu", patients.deceased("date_died").alias("died"))
 
 
 # Reports over several tables, and those that write tables of their own.

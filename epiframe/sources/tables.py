@@ -56,3 +56,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
+def glob_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the folders that match a pattern, on the file system that holds them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or [] if status.isDirectory()]
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in a folder; none if it is absent."""
+    return [path.rsplit("/", 1)[1] for path in glob_folders(spark, f"{folder}/*=*")]

@@ -4,6 +4,8 @@ import datetime as dt
 
 
 from epiframe.plans import cases, patients, positivity, procurement, regions
+from epiframe.session import new_work_folder
+from epiframe.sources.current_state import CurrentState
 
 PROCUREMENT_SCHEMA = ("supply_id bigint, supplier string, category string, quantity bigint, amount double, "
                       "channel string, order_date date, received_at timestamp_ntz")
@@ -94,9 +96,10 @@ def test_current_state_merge_is_idempotent_and_newest_wins(spark):
     first = spark.createDataFrame([("a", t1, "9999-99-99", "2"), ("a", t1, "9999-99-99", "2"),
                                    ("b", t1, "2020-05-01", "1")], cols)
     later = spark.createDataFrame([("a", t2, "2021-01-20", "1"), ("b", t1, "2020-05-01", "1")], cols)
-    state = patients.merge_into_current_state(None, first)
-    merged = patients.merge_into_current_state(state, later)
-    again = patients.merge_into_current_state(merged, later)
-    rows = sorted(tuple(r) for r in merged.collect())
+    state = CurrentState(spark, new_work_folder(spark, "state-test"), ["record_id"], "updated_at", buckets=8)
+    assert len(state.merge(first)) == 2
+    assert len(state.merge(later)) == 1  # only the bucket of "a"
+    rows = sorted(tuple(r) for r in state.rows().collect())
     assert rows == [("a", t2, "2021-01-20", "1"), ("b", t1, "2020-05-01", "1")]
-    assert sorted(tuple(r) for r in again.collect()) == rows
+    before = state.versions()
+    assert state.merge(later) == state.merge(first) == [] and state.versions() == before

@@ -83,15 +83,59 @@ def test_distinct_procurements_survive_a_restart(spark, data_root):
 
 def test_latest_province_totals_survive_a_restart(spark, data_root):
     from epiframe.plans.cases import latest_province_totals
+    from epiframe.sources.current_state import CurrentState
     from epiframe.streaming import stateful
-    from epiframe.streaming.sinks import newest_per_key
 
-    rows, out = _restarted(spark, data_root, "province_reports", "reported_at",
-                           lambda s, o, c: stateful.run_upserts(stateful.latest_province_updates(s), o, c))
-    got = sorted(tuple(r) for r in newest_per_key(spark, f"{out}/rows", ["province"]).collect())
+    totals = lambda out: CurrentState(spark, f"{out}/totals", ["province"], "last_reported_at", buckets=3)
+    rows, out = _restarted(spark, data_root, "province_reports", "reported_at", lambda s, o, c: stateful.run_province_totals(s, totals(o), c))
+    got = sorted(tuple(r) for r in totals(out).rows().select("province", "last_reported_at", "total_cases").collect())
     assert got == sorted(tuple(r) for r in latest_province_totals(rows).collect())
 
 
+def test_current_state_of_many_updates(spark):
+    """Made-up updates in any order, one of them repeated as after a failure, against a plain dictionary."""
+    import random
+
+    from epiframe.session import new_work_folder
+    from epiframe.sources.current_state import CurrentState
+
+    draw, want = random.Random(3), {}
+    state = CurrentState(spark, new_work_folder(spark, "state-test"), ["k"], "at", buckets=5)
+    assert state.rows() is None
+    for version in range(6):
+        rows = [(draw.choice([None, *range(20)]), draw.randint(0, 9), draw.choice([None, "a", "b"])) for _ in range(draw.choice([0, 3, 30]) if version else 12)]
+        for k, at, v in rows:
+            want[k] = max(want.get(k, (-1, False, "")), (at, v is not None, v or ""))
+        for _ in range(1 + version % 2):
+            state.merge(spark.createDataFrame(rows, "k int, at int, v string"), version)
+        assert {r.k: (r.at, r.v is not None, r.v or "") for r in state.rows().collect()} == want
+
+
+def test_batches_read_only_their_hours(spark, monkeypatch):
+    import datetime as dt
+
+    from epiframe.session import new_work_folder
+    from epiframe.streaming import panes
+
+    monkeypatch.setattr(panes, "COMPACT_AFTER", 3)
+    listed, names = [], panes.folder_names
+    monkeypatch.setattr(panes, "folder_names", lambda spark, folder: listed.append(int(folder.rsplit("=", 1)[1])) or names(spark, folder))
+    store, start, want = panes.PaneStore(spark, new_work_folder(spark, "panes-test"), ["k"]), dt.datetime(2020, 1, 1), {}
+    first = int((start - dt.datetime(1970, 1, 1)).total_seconds()) // 3600
+    for batch in range(9):
+        hour = [0, 0, 0, 0, 5, 0, 0, 9, 0][batch]
+        rows = [(start + dt.timedelta(hours=hour, minutes=m), "x", float(batch), 1, 1) for m in (0, batch)][: 1 if batch == 0 else 2]
+        for at, _, total, *_ in rows:
+            want[at] = want.get(at, 0) + total
+        for _ in range(2 if batch in (4, 6) else 1):  # some are repeated as after a failure
+            listed.clear()
+            _, hours = store.add(spark.createDataFrame(rows, "pane_start timestamp_ntz, k string, sum double, count long, rows long"), batch)
+            found = store.read(hours, 30, batch).groupBy("pane_start").sum("sum").collect()
+            assert hours == [first + hour] and set(listed) == {first + hour + d for d in (-1, 0, 1)}
+        assert {r[0]: r[1] for r in found} == {at: total for at, total in want.items() if at.hour == hour}
+    assert any(name.startswith("total=") for name in names(spark, f"{store.path}/hours/hour={first}"))
+
+
 def _in_shuffled_files(spark, rows, run, files=4):
     """Feed a table as files in no order, one file per micro-batch, with a restart midway."""
     from epiframe.session import new_work_folder
