@@ -129,7 +129,7 @@ def test_batches_read_only_their_hours(spark, monkeypatch):
             want[at] = want.get(at, 0) + total
         for _ in range(2 if batch in (4, 6) else 1):  # some are repeated as after a failure
             listed.clear()
-            _, hours = store.add(spark.createDataFrame(rows, "pane_start timestamp_ntz, k string, sum double, count long, rows long"), batch)
+            hours = store.add(spark.createDataFrame(rows, "pane_start timestamp_ntz, k string, sum double, count long, rows long"), batch)
             found = store.read(hours, 30, batch).groupBy("pane_start").sum("sum").collect()
             assert hours == [first + hour] and set(listed) == {first + hour + d for d in (-1, 0, 1)}
         assert {r[0]: r[1] for r in found} == {at: total for at, total in want.items() if at.hour == hour}
