@@ -203,3 +203,44 @@ def supplier_price_outliers(procurements: DataFrame, fence: float = 3.0) -> Data
     return (lines.join(bounds, ["category", "unit"])
             .where((F.col("unit_price") < F.col("low")) | (F.col("unit_price") > F.col("high")))
             .select("supply_id", "supplier", "category", "unit", "unit_price", "q1", "q3"))
+
+
+def category_spend_drivers(procurements: DataFrame) -> DataFrame:
+    """Each category's monthly change in spending, split into a price part and a quantity part.
+
+    Purchases are added up per category, unit and month.  Each sum stands once for its own month and once as what came before the next one,
+    so a month is compared with the one before it without a join, also where one of them has no lines.  Without units in
+    one of the months, the whole change counts as quantity.
+    """
+    bought = procurements.where("channel = 'purchase' AND quantity IS NOT NULL AND amount IS NOT NULL")
+    lines = distinct_procurements(bought.select("supply_id", "category", "unit", "order_date", "quantity", "amount"))
+    sums = (lines.groupBy("category", "unit", F.trunc("order_date", "month").alias("month"))
+            .agg(F.sum("quantity").cast("double").alias("q"), F.sum("amount").alias("a")))
+    no = F.lit(0.0)
+    entries = F.array(F.struct(F.col("month"), no.alias("q0"), no.alias("a0"), F.col("q").alias("q1"), F.col("a").alias("a1")),
+                      F.struct(F.add_months("month", 1).alias("month"), F.col("q").alias("q0"), F.col("a").alias("a0"), no.alias("q1"), no.alias("a1")))
+    pairs = (sums.select("category", "unit", F.explode(entries).alias("e")).groupBy("category", "unit", "e.month")
+             .agg(*[F.sum(f"e.{c}").alias(c) for c in ("q0", "a0", "q1", "a1")]))
+    months = sums.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
+    pairs = pairs.where((F.col("month") > months.agg(F.min("month")).scalar()) & (F.col("month") <= months.agg(F.max("month")).scalar()))
+    q0, a0, q1, a1 = (F.col(c) for c in ("q0", "a0", "q1", "a1"))
+    both = (q0 > 0) & (q1 > 0)
+    price = F.when(both, (q0 + q1) / 2 * (F.try_divide(a1, q1) - F.try_divide(a0, q0))).otherwise(no)
+    volume = F.when(both, (F.try_divide(a0, q0) + F.try_divide(a1, q1)) / 2 * (q1 - q0)).otherwise(a1 - a0)
+    return pairs.groupBy("category", "month").agg(F.sum("a0").alias("previous_amount"), F.sum("a1").alias("amount"), F.sum(price).alias("price_effect"), F.sum(volume).alias("volume_effect"))
+
+
+CATEGORY_SPEND_DRIVERS_SQL = """
+WITH d AS (SELECT DISTINCT ON (supply_id) * FROM procurements WHERE channel = 'purchase' AND quantity IS NOT NULL AND amount IS NOT NULL),
+s AS (SELECT category, unit, CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(SUM(quantity) AS DOUBLE) AS q, SUM(amount) AS a FROM d GROUP BY ALL),
+k AS (SELECT category, unit, month FROM s UNION SELECT category, unit, CAST(month + INTERVAL 1 MONTH AS DATE) FROM s),
+j AS (
+  SELECT k.*, COALESCE(o.q, 0) AS q0, COALESCE(o.a, 0) AS a0, COALESCE(n.q, 0) AS q1, COALESCE(n.a, 0) AS a1
+  FROM k LEFT JOIN s n ON n.category IS NOT DISTINCT FROM k.category AND n.unit = k.unit AND n.month = k.month
+  LEFT JOIN s o ON o.category IS NOT DISTINCT FROM k.category AND o.unit = k.unit AND o.month = k.month - INTERVAL 1 MONTH
+  WHERE k.month > (SELECT MIN(month) FROM s) AND k.month <= (SELECT MAX(month) FROM s))
+SELECT category, month, SUM(a0) AS previous_amount, SUM(a1) AS amount,
+       SUM(CASE WHEN q0 > 0 AND q1 > 0 THEN (q0 + q1) / 2 * (a1 / q1 - a0 / q0) ELSE 0 END) AS price_effect,
+       SUM(CASE WHEN q0 > 0 AND q1 > 0 THEN (a0 / q0 + a1 / q1) / 2 * (q1 - q0) ELSE a1 - a0 END) AS volume_effect
+FROM j GROUP BY category, month
+"""

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.plans import cases, forecast, organisations, patients, positivity, procurement, regions, survival
+from epiframe.plans import cases, forecast, mortality, organisations, patients, positivity, procurement, regions, survival
 from epiframe.session import new_work_folder
 from epiframe.sources.tables import (PATIENT_RECORDS, POSITIVITY_SAMPLES, PROCUREMENTS, PROVINCE_REPORTS,
                                      REGION_BULLETINS, read_table)
@@ -201,6 +201,22 @@ def latest_patient_records(spark: SparkSession, tables_dir: str, table: str | No
     return (records.limit(0) if current is None else current).select("record_id", "updated_at", "date_died", "icu", patients.deceased("date_died").alias("died"))
 
 
+def deaths_known_by_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mortality.deaths_known_by_publication(_patients(spark, tables_dir))
+
+
+def unit_expected_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mortality.unit_expected_deaths(_patients(spark, tables_dir))
+
+
+def condition_death_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mortality.condition_death_odds(_patients(spark, tables_dir))
+
+
+def category_spend_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return procurement.category_spend_drivers(_procurements(spark, tables_dir))
+
+
 # Reports over several tables, and those that write tables of their own.
 
 def province_region_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from epiframe.cells import ops as cell_ops
-from epiframe.plans import cases, landing_jobs, patients, positivity, procurement, regions, survival
+from epiframe.plans import cases, landing_jobs, mortality, patients, positivity, procurement, regions, survival
 from epiframe.reports import batch, cells, jobs, landing, streams
 from epiframe.sources import landing as landing_sql
 from epiframe.streaming import stateful as stateful_sql
@@ -52,6 +52,10 @@ BATCH = [
     (cells.province_series_wide, cell_ops.PROVINCE_SERIES_WIDE_SQL, False),
     (cells.published_results_lookup, cells.PUBLISHED_RESULTS_LOOKUP_SQL, False),
     (batch.province_region_reconciliation, regions.PROVINCE_REGION_RECONCILIATION_SQL, False),
+    (batch.deaths_known_by_publication, mortality.DEATHS_KNOWN_BY_PUBLICATION_SQL, False),
+    (batch.unit_expected_deaths, mortality.UNIT_EXPECTED_DEATHS_SQL, False),
+    (batch.condition_death_odds, mortality.CONDITION_DEATH_ODDS_SQL, False),
+    (batch.category_spend_drivers, procurement.CATEGORY_SPEND_DRIVERS_SQL, False),
     (batch.hospital_survival_curve, survival.HOSPITAL_SURVIVAL_CURVE_SQL, False),
     (cells.province_series_lookup, cell_ops.PROVINCE_SERIES_LOOKUP_SQL, True),
     (landing.parse_supply_lines, landing_sql.PARSE_SUPPLY_LINES_SQL, False),
