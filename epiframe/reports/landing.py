@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiframe.plans import quarantine
 from epiframe.session import new_work_folder
 from epiframe.sources import landing
 from epiframe.sources.tables import LANDING_LINES, read_table
@@ -26,3 +27,8 @@ def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.landing_file_audit(read_table(spark, tables_dir, LANDING_LINES))
+
+
+def quarantine_recovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring back bad lines that only have commas inside quoted fields, and write all tables of valid and bad lines."""
+    return quarantine.quarantine_recovery_job(read_table(spark, tables_dir, LANDING_LINES), new_work_folder(spark, "quarantine-recovery"))
