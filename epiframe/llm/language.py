@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import ALPHANUMERIC, mixed, prefix_hashes, powers, slices, span_hashes, word_spans
 from epiframe.llm.carried import carried, schema_with
+from epiframe.llm.samples import in_sample
 
 #: Labelled documents that the probabilities are fitted on, over all languages.
 SAMPLE_DOCUMENTS = 6000
@@ -183,10 +184,9 @@ def labelled_sample(documents: DataFrame, learnable: Column, label: str, size: i
     counts = {r[0]: r[1] for r in known.groupBy(label).count().orderBy(F.desc("count"), label).limit(size).collect()}
     if not counts:
         return [], []
-    draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000))
     drawn = F.lit(False)
     for value, n in counts.items():
-        drawn = drawn | ((F.col(label) == F.lit(value)) & (draw < round(min(1.0, size / len(counts) / n) * 1_000_000)))
+        drawn = drawn | ((F.col(label) == F.lit(value)) & in_sample(size / len(counts) / n))
     rows = known.where(drawn).select("text", label).toArrow()
     return rows.column(0).to_pylist(), rows.column(1).to_pylist()
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import ALPHANUMERIC, prefix_hashes, slices, span_hashes, word_spans
+from epiframe.llm.samples import in_sample
 
 #: Labelled documents that the field is fitted on: up to a quarter of them toxic.
 SAMPLE_DOCUMENTS = 6000
@@ -186,10 +187,9 @@ def fitted_field(documents: DataFrame, labels: DataFrame, learnable: Column, siz
     counts = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return ToxicField()
-    draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000))
-    share = lambda part, n: F.lit(round(min(1.0, size * part / n) * 1_000_000))
-    drawn = known.where(draw < F.when(F.col("toxic") == 1, share(0.25, counts[1])).otherwise(share(0.75, counts[0])))
-    rows = documents.select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").toArrow()
+    share = lambda toxic, part: (F.col("toxic") == toxic) & in_sample(size * part / counts[toxic])
+    drawn = known.where(share(1, 0.25) | share(0, 0.75))  # about ``size`` ids, so no text needs to be moved to find theirs
+    rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").toArrow()
     return fit_field(rows.column(0).to_pylist(), rows.column(1).to_pylist(), counts[1] / (counts[0] + counts[1]))
 
 
