@@ -29,6 +29,9 @@ NAVIGATION = [
     "register", "search", "menu", "next", "previous", "back", "top", "help", "faq", "sitemap", "blog", "news",
 ]
 
+#: Characters between menu words: neither letters nor digits of any script.
+_BETWEEN = r"[^\p{L}\p{N}]"
+
 #: Bits of a packed window that hold its position; the rest holds the hash of its words.
 _POSITION_BITS = 22
 
@@ -72,7 +75,7 @@ def _failing_line(line: Column) -> Column:
     """True for lines of navigation, boilerplate, symbols, or short fragments left open."""
     menu = "|".join(NAVIGATION)
     return (line.rlike("(?i)" + "|".join(BOILERPLATE))
-            | line.rlike(rf"(?i)^\W*(?:{menu})(?:\W+(?:{menu}))*\W*$")
+            | line.rlike(rf"(?i)^{_BETWEEN}*(?:{menu})(?:{_BETWEEN}+(?:{menu}))*{_BETWEEN}*$")
             | (F.length(F.regexp_replace(line, SYMBOLS, "")) * 10 < F.length(line) * 9)
             | ~line.rlike(rf"[.!?:;…。)\"'»”]{SPACE}*$|(?:[^\x20\x09-\x0D]+{SPACE}+){{4}}"))
 

@@ -57,6 +57,14 @@ def test_quality_measures(documents, texts):
     assert got.where("base_failed and kept").count() == 0
 
 
+def test_line_rules(spark):
+    """Invented lines: menus, page furniture, symbols and fragments go; prose in any script stays."""
+    gone = ["Home | About us | Contact", "» blog «", "1. Accept cookies to go on, please do.", "### $$$ %%% ###", "short piece"]
+    stay = ["Это мой личный blog о жизни в большом городе.", "Τα news της ημέρας είναι καλά.", "About us there is much to say.", "A line that goes on without an end", "Fine."]
+    docs = spark.createDataFrame([(1, "\n".join(gone + stay))], "doc_id long, text string")
+    assert quality.judge_quality(docs).first().cleaned.split("\n") == stay
+
+
 def test_license_phrases_and_suppression(spark, documents, texts):
     found = licenses.scan_licenses(documents)
     want = {d: (n, k) for d, (n, k, *_) in plain.licenses(texts).items()}
