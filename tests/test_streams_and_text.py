@@ -92,6 +92,21 @@ def test_latest_province_totals_survive_a_restart(spark, data_root):
     assert got == sorted(tuple(r) for r in latest_province_totals(rows).collect())
 
 
+def test_headers_that_arrive_after_their_repeats(spark, data_root):
+    from epiframe.session import new_work_folder
+    from epiframe.sources.landing import landing_file_audit, quarantine_bad_lines
+    from epiframe.sources.tables import LANDING_LINES, read_table
+    from epiframe.streaming import stateful
+
+    lines, out = read_table(spark, f"{data_root}/odd", LANDING_LINES), new_work_folder(spark, "late-headers")
+    for part in ("line_no > 1", "line_no = 1"):  # first lines come last
+        lines.where(part).coalesce(1).write.mode("append").parquet(f"{out}/feed")
+        stateful.run_line_validation(spark.readStream.schema(lines.schema).parquet(f"{out}/feed"), out, f"{out}/checkpoint")
+    assert sorted(tuple(r) for r in stateful.read_quarantine(spark, out).collect()) == sorted(tuple(r) for r in quarantine_bad_lines(lines).collect())
+    audit = landing_file_audit(lines).groupBy("source").agg(F.sum("good_lines"), F.sum("bad_lines"), F.sum(F.col("header_lines") + F.col("empty_lines")))
+    assert sorted(tuple(r) for r in stateful.validation_summary(spark, out).collect()) == sorted(tuple(r) for r in audit.collect())
+
+
 def test_current_state_of_many_updates(spark):
     """Made-up updates in any order, one of them repeated as after a failure, against a plain dictionary."""
     import random
