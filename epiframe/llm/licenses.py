@@ -129,6 +129,9 @@ NOTICES = [
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _BETWEEN = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
+#: A field such as ``license: mit``.
+_FIELD = r"""(?i)(licen[cs]e)["']?[ \t]*[:=][ \t]*["']?mit(?![0-9A-Za-z\x{80}-\x{10FFFF}])"""
+
 
 def _gate() -> str:
     """Pattern of raw texts that hold the keyword of any rule, whatever stands between its words."""
@@ -167,15 +170,18 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
                         "array<struct<rank:int,label:string,keyword:string,pattern:string,confidence:double>>")
     text = F.coalesce(F.col("text"), F.lit(""))
     df = documents.select("doc_id", F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
-                          F.when(text.rlike(_gate()), F.trim(F.regexp_replace(text, _BETWEEN, " "))).alias("_mixed"))
+                          F.when(text.rlike(_gate()), F.trim(F.regexp_replace(F.regexp_replace(text, _FIELD, "$1 MIT"), _BETWEEN, " "))).alias("_mixed"))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    df = df.select("doc_id", "n_words", F.when(F.col("_mixed").isNotNull(), F.translate("_mixed", upper, lower)).alias("_norm"))
+    df = df.select("doc_id", "n_words", "_mixed", F.when(F.col("_mixed").isNotNull(), F.translate("_mixed", upper, lower)).alias("_norm"))
     norm = F.col("_norm")
     first_words = lambda place: (place["start"] - F.length(F.replace(F.left(norm, place["start"]), F.lit(" "), F.lit("")))).cast("long")
     active = F.filter(rules, lambda rule: F.contains(F.concat(F.lit(" "), norm), F.concat(F.lit(" "), rule["keyword"])))
     raw = F.flatten(F.transform(active, lambda rule: F.transform(_places(norm, rule["pattern"]), lambda place: F.struct(
         place["start"].alias("start"), place["end"].alias("end"), rule["rank"].alias("rank"), rule["label"].alias("label"),
         rule["confidence"].alias("confidence")))))
+    # Behind the word "license", the German word "mit" is no name; the licence is written in capitals there, or as a field's value.
+    last = lambda text, place: F.substr(text, place["end"] - 2, F.lit(3))
+    raw = F.filter(raw, lambda x: (x["confidence"] != FORMS[-1][0]) | (last(norm, x) != "mit") | (last(F.col("_mixed"), x) == "MIT"))
     # The partition id keeps filters on the result from being pushed below, which would repeat the scan inside them.
     df = df.withColumn("_raw", F.when(norm.isNotNull() & (F.spark_partition_id() >= 0), raw))
     inside = lambda x, y: (y["start"] <= x["start"]) & (y["end"] >= x["end"]) & (

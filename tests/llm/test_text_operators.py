@@ -74,6 +74,13 @@ def test_license_phrases_and_suppression(spark, documents, texts):
     assert labels == ["apache-2.0", "proprietary"]  # the phrase "apache license" lies inside the first
 
 
+def test_german_mit_is_no_licence(spark):
+    texts = ["Apache License mit einer Ausnahme", "GNU General Public License mit Zusatz", 'license: MIT', '{"license": "MIT", "name": "x"}', "license = 'mit'", "license: mit\ntags: x", "Licensed MIT", "license Expat", "MIT License"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    labels = {r.doc_id: {d["label"] for d in r.detections} for r in found.collect()}
+    assert ["mit" in labels[i] for i in range(len(texts))] == [False] * 2 + [True] * 7
+
+
 #: Short notices and the standard headers or sentences of licences, with a label that each must get.
 NOTICES = [
     ("Released under CC BY 4.0.", "cc-by"), ("Distributed under GPL v3", "gpl-3.0"), ("Available under Creative Commons Attribution", "cc-by"),
