@@ -177,9 +177,8 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray, first: np.ndarray, last:
 class WordBook:
     """Words that a task has met, with their tokens, groups and links."""
 
-    def __init__(self, files: TokenizerFiles):
-        self.a, self.b = vocabularies(files)
-        self.possible = possible_links(files)
+    def __init__(self, files: TokenizerFiles, possible: np.ndarray):
+        (self.a, self.b), self.possible = vocabularies(files), possible
         self.clear()
 
     def clear(self) -> None:
@@ -262,8 +261,10 @@ def align_tokens(documents: DataFrame, files: TokenizerFiles) -> DataFrame:
     ``groups`` lists the ids of each group, as in ``11,12|7;13|8,9``: first those of A, then those of B.  ``links`` has
     the last tokens of each group, as a place among the possible links of the two vocabularies.
     """
+    shared = documents.sparkSession.sparkContext.broadcast((files, possible_links(files)))
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, book = ["doc_id", "n_a", "n_b", "groups", "links"], WordBook(files)
+        names, book = ["doc_id", "n_a", "n_b", "groups", "links"], WordBook(*shared.value)
         sums = lambda values: np.concatenate([[0], np.cumsum(values)])
         for batch in batches:
             some = pc.greater(pc.fill_null(pc.binary_length(batch.column("text")), 0), 0)

@@ -63,7 +63,7 @@ def made_up_texts():
     return texts + texts[20:30] + ["one ▁ mark in a long text " * 20]
 
 
-def test_groups_and_links_of_odd_texts(spark, monkeypatch):
+def test_groups_and_links_of_odd_texts(spark):
     texts = made_up_texts()
     table = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, links long").repartition(3)
     files = alignment.tokenizer_files()
@@ -96,7 +96,8 @@ def test_empty_table(spark):
 @pytest.mark.parametrize("known", [0, 5])
 def test_words_are_met_again_or_forgotten(monkeypatch, known):
     monkeypatch.setattr(alignment, "_KNOWN_WORDS", known)
-    book = alignment.WordBook(alignment.tokenizer_files())
+    files = alignment.tokenizer_files()
+    book = alignment.WordBook(files, alignment.possible_links(files))
     for text in (b" one two one", b" two three", b" three one four"):
         which, _ = book.look_up(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
         spelled = [book.data[book.starts[w]:][:n].tobytes() for w, n in zip(which, np.diff([i for i, c in enumerate(text) if c == 32], append=len(text)))]
