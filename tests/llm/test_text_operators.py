@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import plain
 import pytest
 from pyspark.sql import functions as F
@@ -192,6 +193,23 @@ def test_similar_groups_in_crowds_of_near_copies(spark):
         same(rows(similarity.similar_groups(spark.createDataFrame(some, "doc_id long, text string")), "n_shingles", "component_id"), plain.shingle_groups(some))
 
 
+def test_sketches_spare_only_pairs_that_differ_too_much(spark):
+    """Sketches never differ in more bits than the sets in shingles, and tell unlike sets apart."""
+    draw = np.random.default_rng(3)
+    base = draw.integers(0, 1 << 63, 900, dtype=np.uint64)
+    sets = [base, *(np.concatenate([base[k:], draw.integers(0, 1 << 63, k, dtype=np.uint64)]) for k in (1, 30, 60, 80, 300, 900)), base[:20]]
+    size = np.array([len(s) for s in sets])
+    sketches = similarity.parity_sketches(np.concatenate(sets), size)
+    assert sketches[-1] is None
+    apart = [np.bitwise_count(np.frombuffer(s, np.uint8) ^ np.frombuffer(sketches[0], np.uint8)).sum() for s in sketches[:-1]]
+    assert all(n <= 2 * k for n, k in zip(apart, (0, 1, 30, 60, 80, 300, 900)))
+    nodes = spark.createDataFrame([(i, int(n), s) for i, (n, s) in enumerate(zip(size, sketches))], "node long, n long, sketch binary")
+    pairs = spark.createDataFrame([(0, i) for i in range(1, len(sets))], "a long, b long")
+    # 60 of 900 shingles replaced leave 87% of the union in common, 80 leave 84%.
+    left = {row.b for row in similarity._possible(pairs, nodes, 85).collect()}
+    assert {1, 2, 3, 7} <= left and not left & {5, 6}
+
+
 def test_line_distance_and_removal(spark):
     draw = random.Random(5)
     for _ in range(3000):
