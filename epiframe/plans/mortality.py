@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.functions.expressions import NO_DEATH_SENTINEL, deceased, flag_set, iso_date
+from epiframe.functions.expressions import NO_DEATH_SENTINEL, deceased, iso_date
 from epiframe.operators.dedup import latest_by_key
-from epiframe.plans.patients import COMORBIDITIES
+from epiframe.plans.patients import COMORBIDITIES, current_conditions
 
 
 def deaths_known_by_publication(patient_records: DataFrame) -> DataFrame:
@@ -48,11 +48,11 @@ def unit_expected_deaths(patient_records: DataFrame) -> DataFrame:
 
 def condition_death_odds(patient_records: DataFrame) -> DataFrame:
     """How much each condition raises the odds of dying, as it is and within groups of equal sex and age band."""
-    current = latest_by_key(patient_records.select("record_id", "updated_at", "sex", "age", "date_died", *COMORBIDITIES), ["record_id"], "updated_at")
-    died, with_it = deceased(), {c: flag_set(c) for c in COMORBIDITIES}
+    current = current_conditions(patient_records, COMORBIDITIES)
+    died, with_it = F.col("died"), {c: F.col(c) for c in COMORBIDITIES}
     counts = [F.count_if(died).alias("died"), F.count_if(~died).alias("lived")]
     counts += [F.struct(F.lit(c).alias("condition"), F.count_if(has & died).alias("a"), F.count_if(has & ~died).alias("b")).alias(c) for c, has in with_it.items()]
-    groups = (current.where(F.col("sex").isin("1", "2") & F.col("age").between(0, 119)).groupBy("sex", F.floor(F.col("age") / 10).alias("band")).agg(*counts))
+    groups = current.groupBy("female", F.floor(F.col("age") / 10).alias("band")).agg(*counts)
     a, b, c, d = (F.col(x).cast("double") for x in "abcd")
     tables = groups.select("died", "lived", F.explode(F.array(*COMORBIDITIES)).alias("t")).select(
         "t.condition", "t.a", "t.b", (F.col("died") - F.col("t.a")).alias("c"), (F.col("lived") - F.col("t.b")).alias("d"))
