@@ -29,3 +29,11 @@ def test_newest_version_of_each_record_counts(spark):
 
 def test_condition_odds_sort_no_records(spark):
     assert "SortAggregate" not in plan(mortality.condition_death_odds(registry(spark, VERSIONS)))
+
+
+def test_distinct_rows_are_counted_without_moving_them(spark):
+    some = registry(spark, [*VERSIONS, ("0c", 1, 45, {"date_died": None, "sex": None}), ("0c", 1, 45, {"date_died": "2", "sex": None})])
+    counted = patients.distinct_patient_rows_summary(some)
+    assert sorted((r.record_id, r.updated_at.day, r.copies) for r in counted.collect()) == [
+        ("0a", 1, 1), ("0a", 3, 1), ("0b", 1, 2), ("0c", 1, 1), ("0c", 1, 1), ("0c", 1, 1), ("0d", 1, 1), ("0d", 2, 1), ("0e", 1, 1)]
+    assert all("asthma" not in line for line in plan(counted).splitlines() if "Exchange" in line or "HashAggregate" in line)
