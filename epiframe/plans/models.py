@@ -10,8 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.functions.expressions import deceased, flag_set
-from epiframe.plans.patients import latest_patient_records
+from epiframe.plans.patients import current_conditions
 from epiframe.plans.regions import AVERAGE_COLUMNS, region_daily_averages
 
 # Recorded conditions used as yes/no features of the risk model.
@@ -25,13 +24,12 @@ def risk_features(patient_records: DataFrame) -> DataFrame:
     Features: age, age squared (risk grows faster than linearly with age), female, and one 0/1
     column per condition.  ``held_out`` marks records whose id, read as hex, is divisible by 5.
     """
-    cur = latest_patient_records(patient_records)
-    rows = cur.where(F.col("sex").isin("1", "2") & F.col("age").between(0, 119))
+    rows = current_conditions(patient_records, RISK_FLAGS)
     age = F.col("age").cast("double")
     cols = [F.col("record_id"), age.alias("age"), (age * age / F.lit(100.0)).alias("age_sq"),
-            (F.col("sex") == "2").cast("double").alias("female")]
-    cols += [flag_set(f).cast("double").alias(f"has_{f}") for f in RISK_FLAGS]
-    cols += [deceased("date_died").cast("double").alias("died"),
+            F.col("female").cast("double").alias("female")]
+    cols += [F.col(f).cast("double").alias(f"has_{f}") for f in RISK_FLAGS]
+    cols += [F.col("died").cast("double").alias("died"),
              ((F.conv(F.col("record_id"), 16, 10).cast("decimal(38,0)") % 5) == 0).alias("held_out")]
     return rows.select(*cols)
 

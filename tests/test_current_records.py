@@ -31,6 +31,10 @@ def test_condition_odds_sort_no_records(spark):
     assert "SortAggregate" not in plan(mortality.condition_death_odds(registry(spark, VERSIONS)))
 
 
+def test_risk_features_sort_no_records(spark):
+    assert "SortAggregate" not in plan(models.risk_features(registry(spark, VERSIONS)))
+
+
 def test_distinct_rows_are_counted_without_moving_them(spark):
     some = registry(spark, [*VERSIONS, ("0c", 1, 45, {"date_died": None, "sex": None}), ("0c", 1, 45, {"date_died": "2", "sex": None})])
     counted = patients.distinct_patient_rows_summary(some)
