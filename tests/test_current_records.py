@@ -3,6 +3,7 @@
 import datetime as dt
 
 from epiframe.plans import models, mortality, patients
+from epiframe.reports import streams
 
 CODES = ["sex", "date_died", *dict.fromkeys([*models.RISK_FLAGS, *patients.COMORBIDITIES])]
 
@@ -41,3 +42,14 @@ def test_distinct_rows_are_counted_without_moving_them(spark):
     assert sorted((r.record_id, r.updated_at.day, r.copies) for r in counted.collect()) == [
         ("0a", 1, 1), ("0a", 3, 1), ("0b", 1, 2), ("0c", 1, 1), ("0c", 1, 1), ("0c", 1, 1), ("0d", 1, 1), ("0d", 2, 1), ("0e", 1, 1)]
     assert all("asthma" not in line for line in plan(counted).splitlines() if "Exchange" in line or "HashAggregate" in line)
+
+
+def test_stream_of_records_keeps_no_state_store(spark, tmp_path):
+    registry(spark, VERSIONS).write.parquet(f"{tmp_path}/patient_records.parquet")
+    kept = lambda: set(spark._jvm.java.io.File(streams.new_work_folder(spark, "x").rsplit("/", 1)[0]).list() or [])
+    before = kept()
+    got = {r.sex: (r.records, r.deceased) for r in streams.stream_deaths_by_sex(spark, str(tmp_path)).collect()}
+    assert got == {"male": (3, 1), "female": (2, 1)}
+    folder, = kept() - before
+    root = streams.new_work_folder(spark, "x").rsplit("/", 1)[0]
+    assert "state" not in list(spark._jvm.java.io.File(f"{root}/{folder}/checkpoint").list())
