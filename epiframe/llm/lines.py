@@ -2,8 +2,9 @@
 
 The edits allowed grow with the length of the longer line: ``edit_chars * e * e`` characters may differ
 in e edits.  These leave one of e + 1 segments whole, so two similar lines share a stretch of known
-length.  Of every stretch of that length, the characters with the smallest hash are a key; as equal
-stretches have equal keys wherever they stand, similar lines share one.
+length.  Shorter pieces are keys, those with the smallest hashes: as many as it takes to find e + 1 that
+don't overlap.  The edits leave one of these whole.  It stands in the other line too, which has all pieces
+up to a hash of its own; so the line with the lower bound shares a key with the other.
 
 A line goes if any line of an earlier document is similar.  Lines are first compared with the
 earliest line under each of their keys; only those that are not similar to it meet the others.  Many
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiframe.llm.arrays import SPACED, mixed, prefix_hashes, run_minimum, slices, span_hashes, word_spans
+from epiframe.llm.arrays import SPACED, mixed, powers, prefix_hashes, slices, span_hashes, word_spans
 from epiframe.llm.carried import carried, row_id, schema_with
 from epiframe.session import new_work_folder
 
@@ -86,36 +87,57 @@ def similar_lines(a: str, b: str, edit_chars: int = EDIT_CHARS) -> bool:
     return max(len(a), len(b)) <= limit or within_one_band(a, b, limit)
 
 
-def _keys(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray, edit_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, the index of the line of each, and the characters of every line."""
+def _disjoint(at: np.ndarray, start: np.ndarray, end: np.ndarray, width: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether ``wanted`` pieces of ``width`` that don't overlap begin at places ``at`` between each ``start`` and ``end``."""
+    at, good = np.append(at, np.iinfo(np.int64).max), np.zeros(len(start), bool)
+    left, here = np.arange(len(start)), start
+    for found in range(1, int(wanted.max(initial=0)) + 1):
+        next_at = at[np.searchsorted(at, here)]
+        inside = next_at < end[left]
+        good[left[inside & (wanted[left] == found)]] = True
+        more = inside & (wanted[left] > found)
+        left, here = left[more], next_at[more] + width[left[more]]
+    return good
+
+
+def _keys(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray, edit_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and the index of the line of each."""
     at = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     start, end = np.searchsorted(at, start), np.searchsorted(at, end)
     chars = end - start
     edits = np.sqrt(chars // edit_chars).astype(np.int64)
-    keys, lines = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for e in np.unique(np.concatenate([edits, edits + 1])).tolist():
-        least = max(MIN_CHARS, edit_chars * e * e)
-        # Lines that allow e edits, and shorter ones that are within e edits of such a length.
-        chosen = np.flatnonzero((chars >= max(MIN_CHARS, least - e)) & (edits <= e) & (edits >= e - 1))
-        if not e or not len(chosen):
-            continue
-        whole = -(-(least - e) // (e + 1))
-        width = min(whole, max(8, whole // 2))
-        n = chars[chosen] - width + 1
-        chosen, n = chosen[n > 0], n[n > 0]
-        line = np.repeat(chosen, n)
-        place = start[line] + np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
-        span = whole - width + 1
-        if len(line) < span:
-            continue
-        key = run_minimum(span_hashes(sums, at[place], at[place + width]), span)
-        inside = line[:len(key)] == line[span - 1:]
-        key, line = key[inside], line[:len(key)][inside]
-        fresh = np.ones(len(key), bool)
-        fresh[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
-        keys.append(mixed(key[fresh] + np.uint64(e)))
-        lines.append(line[fresh])
-    return np.concatenate(keys), np.concatenate(lines), chars
+    # Lines meet others of their length, and those a little longer that allow one edit more.
+    shortest = lambda e: np.maximum(MIN_CHARS, edit_chars * e * e - e)
+    alone, longer = np.flatnonzero((chars >= MIN_CHARS) & (edits > 0)), np.flatnonzero(chars >= shortest(edits + 1))
+    line, e = np.concatenate([alone, longer]), np.concatenate([edits[alone], edits[longer] + 1])
+    whole = shortest(e) // (e + 1)
+    width = np.minimum(whole, np.maximum(8, whole * 3 // 5))
+    factors, share, keys, lines = powers(len(sums), inverse=True), 2.5, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    while len(line):
+        n = chars[line] - width + 1
+        stop = np.cumsum(n)
+        first = stop - n
+        place = np.arange(stop[-1]) + np.repeat(start[line] - first, n)
+        from_byte = at[place]
+        place += np.repeat(width, n)
+        piece = (sums[at[place]] - sums[from_byte]) * factors[from_byte]
+        limit = np.minimum(share * (e + 1) / n, 1)
+        below = lambda part: np.minimum(limit * part * 2.0**64, 2.0**64 - 2048).astype(np.uint64)
+        low = np.flatnonzero(piece <= np.repeat(below(1), n))
+        piece, of = piece[low], np.searchsorted(stop, low, "right")
+        part, left = np.zeros(len(line)), np.arange(len(line))
+        for level in (0.4, 0.5, 0.62, 0.78, 1):
+            part[left] = level
+            few = low[(piece <= below(part)[of]) & (part[of] == level)]
+            enough = _disjoint(few, first[left], stop[left], width[left], e[left] + 1)
+            left = left[~enough]
+        open_lines = np.zeros(len(line), bool)
+        open_lines[left[limit[left] < 1]] = True
+        chosen = (piece <= below(part)[of]) & ~open_lines[of]
+        keys.append(mixed(piece[chosen] + e[of[chosen]].astype(np.uint64)))
+        lines.append(line[of[chosen]])
+        line, e, width, share = line[open_lines], e[open_lines], width[open_lines], share * 2
+    return np.concatenate(keys), np.concatenate(lines)
 
 
 def _lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -129,31 +151,72 @@ def _lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, end, document[keep], span_hashes(sums, start, end), sums
 
 
+def _letters(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How often characters of eight kinds stand in each line: the sum of 256 ** kind."""
+    last = np.append(data[1:] & 0xC0 != 0x80, True)  # a character's last byte tells its kind
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(np.where(last, np.uint64(1) << ((data & 7).astype(np.uint64) * np.uint64(8)), np.uint64(0)), out=sums[1:])
+    return sums[end] - sums[start]
+
+
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line of every document."""
+    """Every line of every document, with its characters and letters."""
     for batch in batches:
         for rows, data, bounds in slices(batch):
-            _, _, document, line, _ = _lines(data, bounds)
-            yield pa.record_batch([pa.array(line.view(np.int64)), pa.array(rows.column("doc_id").to_numpy()[document])], ["line", "doc_id"])
+            start, end, document, line, _ = _lines(data, bounds)
+            before = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+            yield pa.record_batch([pa.array(line.view(np.int64)), pa.array(rows.column("doc_id").to_numpy()[document]),
+                                   pa.array(before[end] - before[start]), pa.array(_letters(data, start, end).view(np.int64))],
+                                  ["line", "doc_id", "chars", "letters"])
 
 
 def _line_keys(edit_chars: int):
-    """The keys of each line once in a slice, with its first document there."""
+    """The keys of each line once in a slice."""
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, bounds in slices(batch):
-                start, end, document, line, sums = _lines(data, bounds)
-                ids = rows.column("doc_id").to_numpy()[document]
-                order = np.argsort(ids, kind="stable")
-                once = order[np.unique(line[order], return_index=True)[1]]
-                key, of, chars = _keys(data, sums, start[once], end[once], edit_chars)
-                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(chars[of]), pa.array(line[once][of].view(np.int64)), pa.array(ids[once][of])],
-                                      ["key", "chars", "line", "doc_id"])
+            for _, data, bounds in slices(batch):
+                start, end, _, line, sums = _lines(data, bounds)
+                line, once = np.unique(line, return_index=True)
+                key, of = _keys(data, sums, start[once], end[once], edit_chars)
+                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(line[of].view(np.int64))], ["key", "line"])
+
+    return rows_of
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``key`` and ``line``, each one once whose key other lines have too."""
+    held, known = np.zeros((2, 0), np.int64), False  # the last row, and whether its key had another line before
+    for batch in batches:
+        rows = np.concatenate([held, np.stack([batch.column(c).to_numpy() for c in ("key", "line")])], axis=1)
+        if not rows.shape[1]:
+            continue
+        fresh = np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))
+        rows = rows[:, fresh]
+        same = rows[0, 1:] == rows[0, :-1]
+        before, after = np.append(known, same), np.append(same, False)
+        out = rows[:, :-1][:, (before | after)[:-1]]
+        held, known = rows[:, -1:], bool(before[-1])
+        yield pa.record_batch([pa.array(out[0]), pa.array(out[1])], ["key", "line"])
+    if known:
+        yield pa.record_batch([pa.array(held[0]), pa.array(held[1])], ["key", "line"])
+
+
+def _alike(edit_chars: int):
+    """Pairs whose letters differ in no more than the allowed edits can change."""
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y, chars = (batch.column(c).to_numpy() for c in ("a_letters", "b_letters", "chars"))
+            limit = np.sqrt(chars // edit_chars).astype(np.int64)
+            # Each count may differ by up to 127 either way; lines that allow more edits are all compared.
+            apart = x.view(np.uint64) - y.view(np.uint64) + np.uint64(0x8080808080808080)
+            apart = apart.view(np.uint8).reshape(-1, 8).astype(np.int16) - 128
+            more, fewer = np.maximum(apart, 0).sum(axis=1), np.maximum(-apart, 0).sum(axis=1)
+            yield batch.select(["a", "a_doc", "b", "b_doc"]).filter(pa.array((limit > 127) | (np.maximum(more, fewer) <= limit)))
 
     return rows_of
 
 
-def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def _texts(documents: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
     """``line`` and its ``text`` for every wanted (``doc_id``, ``line``)."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,22 +232,23 @@ def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(line[at].view(np.int64)), pa.array([raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())], pa.binary())],
                                       ["line", "bytes"])
 
-    lists = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    return documents.select("doc_id", "text").join(lists, "doc_id").mapInArrow(pick, "line long, bytes binary")
+    # Written first: of a table of known size Spark sends a small one to the documents instead of shuffling these.
+    wanted.groupBy("doc_id").agg(F.collect_set("line").alias("lines")).write.parquet(folder)
+    return documents.select("doc_id", "text").join(documents.sparkSession.read.parquet(folder), "doc_id").mapInArrow(pick, "line long, bytes binary")
 
 
 def _similar(documents: DataFrame, pairs: DataFrame, edit_chars: int, folder: str) -> DataFrame:
-    """Lines ``a`` of the pairs (``a``, ``a_doc``, ``b``, ``b_doc``) that are similar to their ``b``."""
+    """Lines ``a`` of the pairs (``a``, ``b``, their documents and letters, ``chars`` of the longer) that are similar to their ``b``."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = [similar_lines(a.decode(), b.decode(), edit_chars) for a, b in zip(batch.column("bytes_a").to_pylist(), batch.column("bytes_b").to_pylist())]
             yield batch.select(["a"]).filter(pa.array(good, pa.bool_()))
 
     spark = documents.sparkSession
-    pairs.distinct().write.parquet(f"{folder}-pairs")
+    pairs.mapInArrow(_alike(edit_chars), "a long, a_doc long, b long, b_doc long").distinct().write.parquet(f"{folder}-pairs")
     pairs = spark.read.parquet(f"{folder}-pairs")
     wanted = pairs.select(F.col("a").alias("line"), F.col("a_doc").alias("doc_id")).union(pairs.select("b", "b_doc")).distinct()
-    _texts(documents, wanted).dropDuplicates(["line"]).write.parquet(f"{folder}-texts")
+    _texts(documents, wanted, f"{folder}-wanted").dropDuplicates(["line"]).write.parquet(f"{folder}-texts")
     texts = spark.read.parquet(f"{folder}-texts")
     side = lambda name: texts.select(F.col("line").alias(name), F.col("bytes").alias(f"bytes_{name}"))
     (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "bytes_a", "bytes_b").mapInArrow(verify, "a long")
@@ -197,17 +261,20 @@ def drop_lines(documents: DataFrame, edit_chars: int = EDIT_CHARS) -> DataFrame:
     spark, folder = documents.sparkSession, new_work_folder(documents.sparkSession, "lines")
     rest, whole = carried(documents), documents
     documents = whole.select(row_id().alias("doc_id"), "text")
-    documents.mapInArrow(_places, "line long, doc_id long").write.parquet(f"{folder}/places")
+    documents.mapInArrow(_places, "line long, doc_id long, chars long, letters long").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    firsts = places.groupBy("line").agg(F.min("doc_id").alias("first"))
+    firsts = places.groupBy("line", "chars", "letters").agg(F.min("doc_id").alias("doc_id"))
 
+    (documents.mapInArrow(_line_keys(edit_chars), "key long, line long").repartition("key").sortWithinPartitions("key", "line")
+     .mapInArrow(_shared, "key long, line long").write.parquet(f"{folder}/keys"))
     under = Window.partitionBy("key")
-    (documents.mapInArrow(_line_keys(edit_chars), "key long, chars long, line long, doc_id long").repartition("key").groupBy("key", "line", "chars").agg(F.min("doc_id").alias("doc_id"))
-     .withColumns({"head": F.min(F.struct("doc_id", "line", "chars")).over(under), "last": F.max("doc_id").over(under)})
+    (spark.read.parquet(f"{folder}/keys").join(firsts, "line")
+     .withColumns({"head": F.min(F.struct("doc_id", "line", "chars", "letters")).over(under), "last": F.max("doc_id").over(under)})
      .where(F.col("head.doc_id") < F.col("last")).drop("last").write.parquet(f"{folder}/shared"))
     shared = spark.read.parquet(f"{folder}/shared")
     near = lambda x, y: F.abs(x - y) <= F.floor(F.sqrt(F.floor(F.greatest(x, y) / edit_chars)))
-    pair = lambda a, b: [F.col(f"{a}line").alias("a"), F.col(f"{a}doc_id").alias("a_doc"), F.col(f"{b}line").alias("b"), F.col(f"{b}doc_id").alias("b_doc")]
+    pair = lambda a, b: [F.col(f"{x}{c}").alias(n + t) for x, n in ((a, "a"), (b, "b")) for c, t in (("line", ""), ("doc_id", "_doc"), ("letters", "_letters"))] + [
+        F.greatest(f"{a}chars", f"{b}chars").alias("chars")]
     settled = _similar(documents, shared.where((F.col("head.doc_id") < F.col("doc_id")) & near(F.col("chars"), F.col("head.chars"))).select(*pair("", "head.")),
                        edit_chars, f"{folder}/settled")
     open_lines = shared.join(settled.withColumnRenamed("a", "line"), "line", "left_anti")
@@ -215,8 +282,9 @@ def drop_lines(documents: DataFrame, edit_chars: int = EDIT_CHARS) -> DataFrame:
               .where((F.col("y.doc_id") < F.col("x.doc_id")) & (F.col("y.line") != F.col("x.head.line")) & near(F.col("x.chars"), F.col("y.chars"))))
     later = _similar(documents, others.select(*pair("x.", "y.")), edit_chars, f"{folder}/later")
     similar = settled.union(later).select(F.col("a").alias("line"), F.lit(True).alias("similar"))
-    gone = (places.join(firsts, "line").join(similar, "line", "left").where(F.col("similar") | (F.col("first") < F.col("doc_id")))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("gone")))
+    (places.select("line", "doc_id").join(firsts.select("line", F.col("doc_id").alias("first")), "line").join(similar, "line", "left")
+     .where(F.col("similar") | (F.col("first") < F.col("doc_id"))).groupBy("doc_id").agg(F.collect_set("line").alias("gone")).write.parquet(f"{folder}/gone"))
+    gone = spark.read.parquet(f"{folder}/gone")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,6 +247,24 @@ def test_lines_with_more_edits_the_longer_they_are(spark):
     assert sum(n for n, in want.values()) >= len(texts) // 3
 
 
+def test_lines_have_few_keys():
+    """A line of 360 made-up characters, which allows nine edits, has about two keys for each piece that these can leave."""
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("abcdefghij ", k=359)) + "." for _ in range(200)]
+    batch = pa.record_batch([pa.array(range(200), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    keys = sum(len(rows) for rows in lines._line_keys(lines.EDIT_CHARS)([batch]))
+    assert 10 * 200 <= keys <= 25 * 200
+
+
+def test_keys_of_one_line_alone_are_left_out():
+    """Also where the rows of a key lie in several batches."""
+    rows = [(1, 1), (1, 1), (2, 1), (2, 1), (2, 3), (3, 4), (4, 1), (4, 2), (4, 5), (5, 5)]
+    for size in (1, 2, 3, 10):
+        batches = [pa.record_batch([pa.array(c) for c in zip(*rows[i:i + size])], ["key", "line"]) for i in range(0, len(rows), size)]
+        got = [tuple(r.values()) for b in lines._shared(iter(batches)) for r in b.to_pylist()]
+        assert got == [(2, 1), (2, 3), (4, 1), (4, 2), (4, 5)]
+
+
 def test_short_lines_are_removed_if_equal(spark):
     docs = [(1, "Home\nAll rights reserved."), (2, "Home\n \nHomes\nAll rights reserved."), (3, " \nHome")]
     got = rows(lines.drop_lines(spark.createDataFrame(docs, "doc_id long, text string")), "text")
