@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from epiframe.operators.dedup import latest_by_key
 from epiframe.sources.tables import glob_folders
 
+#: A task sorts about so many rows of a bucket; larger buckets are dealt to several tasks and files.
+TASK_ROWS = 1 << 18
+
 
 class CurrentState:
     """The row with the greatest ``order_by`` per key (ties: the greatest other columns).
 
-    ``buckets`` is fixed for a table; choose it so that a bucket is a file of convenient size.
+    ``buckets`` is fixed for a table; choose it so that an update rewrites a convenient part.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_by: str, buckets: int = 16):
@@ -46,13 +49,15 @@ class CurrentState:
     def merge(self, updates: DataFrame, version: int | None = None) -> list[int]:
         """Merge rows into the table; returns the buckets that were rewritten.
 
+        Rows are dealt to tasks by key before the newest are sought: reduce updates with very many rows per key first.
+
         ``version`` numbers the update, by default on from the last one.  A stream passes its batch, so that a batch repeated after a failure
         starts from what was there before it.
         """
         if version is None:
             version = max(self.versions().values(), default=-1) + 1
         before = self.versions(version)
-        current, newest = self._read(before), latest_by_key(updates, self.keys, self.order_by)
+        current, newest = self._read(before), self._newest(updates)
         if current is None:
             self._write(newest, version)
             return sorted(b for b, v in self.versions().items() if v == version)
@@ -61,19 +66,26 @@ class CurrentState:
         same = [F.col(f"u.{k}").eqNullSafe(F.col(f"c.{k}")) for k in self.keys]
         # Only what is new is kept from here on; it is written, so that it is found once.
         (newest.alias("u").join(current.withColumn("_known", F.lit(True)).alias("c"), same, "left")
-         .where(F.col("c._known").isNull() | (value("u") > value("c"))).select("u.*").withColumn("bucket", self._bucket())
+         .where(F.col("c._known").isNull() | (value("u") > value("c"))).select("u.*")
          .write.mode("overwrite").parquet(f"{self.path}/changes/{version}"))
         changes = self.spark.read.parquet(f"{self.path}/changes/{version}")
         touched = sorted(r[0] for r in changes.select("bucket").distinct().collect())
         if touched:
             old = self._read({b: v for b, v in before.items() if b in touched})
             changes = changes.drop("bucket")
-            self._write(changes if old is None else latest_by_key(old.unionByName(changes), self.keys, self.order_by), version)
+            self._write(self._newest(changes if old is None else old.unionByName(changes)), version)
         return touched
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """The newest row per key and its ``bucket``, in tasks that hold a part of a bucket each, however large the table is."""
+        parts = max(1, -(-rows.count() // (self.buckets * TASK_ROWS)))
+        part = F.pmod(F.xxhash64(F.lit(parts), *self.keys), F.lit(parts))
+        dealt = rows.withColumns({"bucket": self._bucket(), "_part": part}).repartition(self.buckets * parts, "bucket", "_part")
+        return latest_by_key(dealt, ["bucket", "_part", *self.keys], self.order_by).drop("_part")
+
     def _write(self, rows: DataFrame, version: int) -> None:
-        (rows.withColumns({"bucket": self._bucket(), "version": F.lit(version)}).repartition("bucket")
+        (rows.withColumn("version", F.lit(version))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "version").parquet(f"{self.path}/rows"))

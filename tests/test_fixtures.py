@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from epiframe.plans import cases, patients, positivity, procurement, regions
 from epiframe.session import new_work_folder
@@ -103,3 +104,12 @@ def test_current_state_merge_is_idempotent_and_newest_wins(spark):
     assert rows == [("a", t2, "2021-01-20", "1"), ("b", t1, "2020-05-01", "1")]
     before = state.versions()
     assert state.merge(later) == state.merge(first) == [] and state.versions() == before
+
+
+def test_large_buckets_of_the_current_state_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("epiframe.sources.current_state.TASK_ROWS", 100)
+    state = CurrentState(spark, new_work_folder(spark, "state-test"), ["k"], "at", buckets=2)
+    state.merge(spark.range(4000).selectExpr("id % 2000 AS k", "id AS at"))
+    assert sorted(tuple(r) for r in state.rows().collect()) == [(k, k + 2000) for k in range(2000)]
+    files = state.rows().groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 8 and max(r["count"] for r in files) < 500
