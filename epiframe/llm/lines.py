@@ -4,7 +4,9 @@ The edits allowed grow with the length of the longer line: ``edit_chars * e * e`
 in e edits.  These leave one of e + 1 segments whole, so two similar lines share a stretch of known
 length.  Shorter pieces are keys, those with the smallest hashes: as many as it takes to find e + 1 that
 don't overlap.  The edits leave one of these whole.  It stands in the other line too, which has all pieces
-up to a hash of its own; so the line with the lower bound shares a key with the other.
+up to a hash of its own; so the line with the lower bound shares a key with the other.  Edits before the
+piece move it by no more characters than there are edits: a key also tells the piece's place, and only
+lines that have the piece near the same place meet.
 
 A line goes if any line of an earlier document is similar.  Lines are first compared with the
 earliest line under each of their keys; only those that are not similar to it meet the others.  Many
@@ -36,6 +38,11 @@ MIN_CHARS = 24
 #: A line of so many characters times e * e may differ in e edits.
 EDIT_CHARS = 4
 _LINE = np.arange(256) != 0x0A
+#: The low bits of a key are the hash of its piece, those above the piece's place in steps of half the allowed edits.
+_HASH_BITS = 48
+_PIECE = (1 << _HASH_BITS) - 1
+#: Steps by which the allowed edits can move a piece.
+_MOVED = 2
 
 
 def allowed_edits(chars: int, edit_chars: int = EDIT_CHARS) -> int:
@@ -134,8 +141,10 @@ def _keys(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray
         open_lines = np.zeros(len(line), bool)
         open_lines[left[limit[left] < 1]] = True
         chosen = (piece <= below(part)[of]) & ~open_lines[of]
-        keys.append(mixed(piece[chosen] + e[of[chosen]].astype(np.uint64)))
-        lines.append(line[of[chosen]])
+        of = of[chosen]
+        step = np.minimum((low[chosen] - first[of]) // (e[of] // 2 + 1), 0x7FFF)
+        keys.append(mixed(piece[chosen] + e[of].astype(np.uint64)) & np.uint64(_PIECE) | step.astype(np.uint64) << np.uint64(_HASH_BITS))
+        lines.append(line[of])
         line, e, width, share = line[open_lines], e[open_lines], width[open_lines], share * 2
     return np.concatenate(keys), np.concatenate(lines)
 
@@ -184,15 +193,19 @@ def _line_keys(edit_chars: int):
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by ``key`` and ``line``, each one once whose key other lines have too."""
-    held, known = np.zeros((2, 0), np.int64), False  # the last row, and whether its key had another line before
+    """Of rows sorted by piece, place and ``line``, each one once whose piece another line has near the same place.
+
+    It is enough to look at the rows next to each: of two lines with a piece in common, those rows that are closest stay.
+    """
+    held, known = np.zeros((2, 0), np.int64), False  # the last row, and whether the one before it was such a line
     for batch in batches:
         rows = np.concatenate([held, np.stack([batch.column(c).to_numpy() for c in ("key", "line")])], axis=1)
         if not rows.shape[1]:
             continue
         fresh = np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))
         rows = rows[:, fresh]
-        same = rows[0, 1:] == rows[0, :-1]
+        piece, place = rows[0] & _PIECE, rows[0] >> _HASH_BITS
+        same = (piece[1:] == piece[:-1]) & (place[1:] - place[:-1] <= _MOVED) & (rows[1, 1:] != rows[1, :-1])
         before, after = np.append(known, same), np.append(same, False)
         out = rows[:, :-1][:, (before | after)[:-1]]
         held, known = rows[:, -1:], bool(before[-1])
@@ -265,12 +278,14 @@ def drop_lines(documents: DataFrame, edit_chars: int = EDIT_CHARS) -> DataFrame:
     places = spark.read.parquet(f"{folder}/places")
     firsts = places.groupBy("line", "chars", "letters").agg(F.min("doc_id").alias("doc_id"))
 
-    (documents.mapInArrow(_line_keys(edit_chars), "key long, line long").repartition("key").sortWithinPartitions("key", "line")
+    piece, place = F.col("key").bitwiseAND(F.lit(_PIECE)), F.shiftright("key", _HASH_BITS)
+    (documents.mapInArrow(_line_keys(edit_chars), "key long, line long").repartition(piece).sortWithinPartitions(piece, "key", "line")
      .mapInArrow(_shared, "key long, line long").write.parquet(f"{folder}/keys"))
-    under = Window.partitionBy("key")
-    (spark.read.parquet(f"{folder}/keys").join(firsts, "line")
-     .withColumns({"head": F.min(F.struct("doc_id", "line", "chars", "letters")).over(under), "last": F.max("doc_id").over(under)})
-     .where(F.col("head.doc_id") < F.col("last")).drop("last").write.parquet(f"{folder}/shared"))
+    anywhere = Window.partitionBy("piece")
+    (spark.read.parquet(f"{folder}/keys").join(firsts, "line").select(piece.alias("piece"), place.alias("place"), *firsts.columns).repartition("piece")
+     .withColumn("head", F.min(F.struct("doc_id", "line", "chars", "letters")).over(Window.partitionBy("piece", "place")))
+     .withColumns({"first": F.min("doc_id").over(anywhere), "last": F.max("doc_id").over(anywhere)})
+     .where("first < last").drop("first", "last").write.parquet(f"{folder}/shared"))
     shared = spark.read.parquet(f"{folder}/shared")
     near = lambda x, y: F.abs(x - y) <= F.floor(F.sqrt(F.floor(F.greatest(x, y) / edit_chars)))
     pair = lambda a, b: [F.col(f"{x}{c}").alias(n + t) for x, n in ((a, "a"), (b, "b")) for c, t in (("line", ""), ("doc_id", "_doc"), ("letters", "_letters"))] + [
@@ -278,8 +293,11 @@ def drop_lines(documents: DataFrame, edit_chars: int = EDIT_CHARS) -> DataFrame:
     settled = _similar(documents, shared.where((F.col("head.doc_id") < F.col("doc_id")) & near(F.col("chars"), F.col("head.chars"))).select(*pair("", "head.")),
                        edit_chars, f"{folder}/settled")
     open_lines = shared.join(settled.withColumnRenamed("a", "line"), "line", "left_anti")
-    others = (open_lines.alias("x").join(shared.alias("y"), F.col("x.key") == F.col("y.key"))
-              .where((F.col("y.doc_id") < F.col("x.doc_id")) & (F.col("y.line") != F.col("x.head.line")) & near(F.col("x.chars"), F.col("y.chars"))))
+    part = F.floor(F.col("place") / _MOVED)
+    others = (open_lines.withColumn("part", F.explode(F.array(part - 1, part, part + 1))).alias("x")
+              .join(shared.withColumn("part", part).alias("y"), (F.col("x.piece") == F.col("y.piece")) & (F.col("x.part") == F.col("y.part")))
+              .where((F.abs(F.col("x.place") - F.col("y.place")) <= _MOVED) & (F.col("y.doc_id") < F.col("x.doc_id"))
+                     & (F.col("y.line") != F.col("x.head.line")) & near(F.col("x.chars"), F.col("y.chars"))))
     later = _similar(documents, others.select(*pair("x.", "y.")), edit_chars, f"{folder}/later")
     similar = settled.union(later).select(F.col("a").alias("line"), F.lit(True).alias("similar"))
     (places.select("line", "doc_id").join(firsts.select("line", F.col("doc_id").alias("first")), "line").join(similar, "line", "left")
