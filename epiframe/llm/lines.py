@@ -22,11 +22,12 @@ repeat a ``doc_id`` are one document; rows without one come last; other columns
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import SPACED, mixed, powers, prefix_hashes, slices, span_hashes, word_spans
@@ -43,6 +44,8 @@ _HASH_BITS = 48
 _PIECE = (1 << _HASH_BITS) - 1
 #: Steps by which the allowed edits can move a piece.
 _MOVED = 2
+#: So many rows on either side are searched for one that makes a row worth joining; where more meet, all of them stay.
+_NEIGHBOURS = 256
 
 
 def allowed_edits(chars: int, edit_chars: int = EDIT_CHARS) -> int:
@@ -214,17 +217,63 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(held[0]), pa.array(held[1])], ["key", "line"])
 
 
+def _may_match(x: np.ndarray, y: np.ndarray, chars: np.ndarray, edit_chars: int) -> np.ndarray:
+    """Whether letters ``x`` and ``y`` differ in no more than the edits can change that the longer line's ``chars`` allow."""
+    limit = np.sqrt(chars // edit_chars).astype(np.int64)
+    # Each count may differ by up to 127 either way; lines that allow more edits are all compared.
+    apart = x.view(np.uint64) - y.view(np.uint64) + np.uint64(0x8080808080808080)
+    apart = apart.view(np.uint8).reshape(-1, 8).astype(np.int16) - 128
+    more, fewer = np.maximum(apart, 0).sum(axis=1), np.maximum(-apart, 0).sum(axis=1)
+    return (limit > 127) | (np.maximum(more, fewer) <= limit)
+
+
 def _alike(edit_chars: int):
     """Pairs whose letters differ in no more than the allowed edits can change."""
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y, chars = (batch.column(c).to_numpy() for c in ("a_letters", "b_letters", "chars"))
-            limit = np.sqrt(chars // edit_chars).astype(np.int64)
-            # Each count may differ by up to 127 either way; lines that allow more edits are all compared.
-            apart = x.view(np.uint64) - y.view(np.uint64) + np.uint64(0x8080808080808080)
-            apart = apart.view(np.uint8).reshape(-1, 8).astype(np.int16) - 128
-            more, fewer = np.maximum(apart, 0).sum(axis=1), np.maximum(-apart, 0).sum(axis=1)
-            yield batch.select(["a", "a_doc", "b", "b_doc"]).filter(pa.array((limit > 127) | (np.maximum(more, fewer) <= limit)))
+            yield batch.select(["a", "a_doc", "b", "b_doc"]).filter(pa.array(_may_match(x, y, chars, edit_chars)))
+
+    return rows_of
+
+
+_ROW = ("piece", "place", "doc_id", "line", "chars", "letters")
+_MET = (*_ROW, *(f"head_{c}" for c in _ROW[2:]))
+
+
+def _partnered(edit_chars: int):
+    """Of rows sorted by piece, place, document and line, those that may match a line of another document near their place.
+
+    Each comes with the first row of its place, its head.
+    """
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, partner = np.zeros((len(_MET), 0), np.int64), np.zeros(0, bool)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                new = np.stack([batch.column(c).to_numpy() for c in _ROW])
+                rows, partner = np.concatenate([rows, np.concatenate([new, new[2:]])], axis=1), np.append(partner, np.zeros(len(batch), bool))
+            if not len(partner):
+                continue
+            spot, at = rows[0] << 15 | rows[1], np.arange(len(partner))
+            rows[len(_ROW):] = rows[len(_ROW):, np.searchsorted(spot, spot)]
+            before, after = at - np.searchsorted(spot, spot - _MOVED), np.searchsorted(spot, spot + _MOVED, "right") - at - 1
+            partner |= np.maximum(before, after) > _NEIGHBOURS
+            _, _, document, _, chars, letters = rows[:len(_ROW)]
+            near = at
+            for k in range(1, min(int(before.max()), _NEIGHBOURS) + 1):
+                near = near[before[near] >= k]
+                x = near[~(partner[near] & partner[near - k])]
+                x = x[document[x] != document[x - k]]
+                longer = np.maximum(chars[x], chars[x - k])
+                close = np.abs(chars[x] - chars[x - k]) <= np.sqrt(longer // edit_chars).astype(np.int64)
+                x, longer = x[close], longer[close]
+                x = x[_may_match(letters[x], letters[x - k], longer, edit_chars)]
+                partner[x] = partner[x - k] = True
+            # Rows that come may still meet the last ones.
+            wait = (spot >= spot[-1] - _MOVED) & (at >= len(at) - 1 - _NEIGHBOURS) & (batch is not None)
+            out = rows[:, partner & ~wait]
+            rows, partner = rows[:, wait], partner[wait]
+            yield pa.record_batch([pa.array(c) for c in out], list(_MET))
 
     return rows_of
 
@@ -281,23 +330,21 @@ def drop_lines(documents: DataFrame, edit_chars: int = EDIT_CHARS) -> DataFrame:
     piece, place = F.col("key").bitwiseAND(F.lit(_PIECE)), F.shiftright("key", _HASH_BITS)
     (documents.mapInArrow(_line_keys(edit_chars), "key long, line long").repartition(piece).sortWithinPartitions(piece, "key", "line")
      .mapInArrow(_shared, "key long, line long").write.parquet(f"{folder}/keys"))
-    anywhere = Window.partitionBy("piece")
-    (spark.read.parquet(f"{folder}/keys").join(firsts, "line").select(piece.alias("piece"), place.alias("place"), *firsts.columns).repartition("piece")
-     .withColumn("head", F.min(F.struct("doc_id", "line", "chars", "letters")).over(Window.partitionBy("piece", "place")))
-     .withColumns({"first": F.min("doc_id").over(anywhere), "last": F.max("doc_id").over(anywhere)})
-     .where("first < last").drop("first", "last").write.parquet(f"{folder}/shared"))
+    (spark.read.parquet(f"{folder}/keys").join(firsts, "line").select(piece.alias("piece"), place.alias("place"), *_ROW[2:])
+     .repartition("piece").sortWithinPartitions(*_ROW[:4])
+     .mapInArrow(_partnered(edit_chars), ", ".join(f"{c} long" for c in _MET)).write.parquet(f"{folder}/shared"))
     shared = spark.read.parquet(f"{folder}/shared")
     near = lambda x, y: F.abs(x - y) <= F.floor(F.sqrt(F.floor(F.greatest(x, y) / edit_chars)))
     pair = lambda a, b: [F.col(f"{x}{c}").alias(n + t) for x, n in ((a, "a"), (b, "b")) for c, t in (("line", ""), ("doc_id", "_doc"), ("letters", "_letters"))] + [
         F.greatest(f"{a}chars", f"{b}chars").alias("chars")]
-    settled = _similar(documents, shared.where((F.col("head.doc_id") < F.col("doc_id")) & near(F.col("chars"), F.col("head.chars"))).select(*pair("", "head.")),
+    settled = _similar(documents, shared.where((F.col("head_doc_id") < F.col("doc_id")) & near(F.col("chars"), F.col("head_chars"))).select(*pair("", "head_")),
                        edit_chars, f"{folder}/settled")
     open_lines = shared.join(settled.withColumnRenamed("a", "line"), "line", "left_anti")
     part = F.floor(F.col("place") / _MOVED)
     others = (open_lines.withColumn("part", F.explode(F.array(part - 1, part, part + 1))).alias("x")
               .join(shared.withColumn("part", part).alias("y"), (F.col("x.piece") == F.col("y.piece")) & (F.col("x.part") == F.col("y.part")))
               .where((F.abs(F.col("x.place") - F.col("y.place")) <= _MOVED) & (F.col("y.doc_id") < F.col("x.doc_id"))
-                     & (F.col("y.line") != F.col("x.head.line")) & near(F.col("x.chars"), F.col("y.chars"))))
+                     & (F.col("y.line") != F.col("x.head_line")) & near(F.col("x.chars"), F.col("y.chars"))))
     later = _similar(documents, others.select(*pair("x.", "y.")), edit_chars, f"{folder}/later")
     similar = settled.union(later).select(F.col("a").alias("line"), F.lit(True).alias("similar"))
     (places.select("line", "doc_id").join(firsts.select("line", F.col("doc_id").alias("first")), "line").join(similar, "line", "left")

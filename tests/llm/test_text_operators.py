@@ -265,6 +265,20 @@ def test_keys_of_one_line_alone_are_left_out():
         assert got == [(2, 1), (2, 3), (4, 1), (4, 2), (4, 5)]
 
 
+def test_lines_without_a_match_near_their_piece_are_not_joined():
+    """Made-up rows of a piece: place, document, line, characters and letters.  Also where they lie in several batches."""
+    rows = [(1, 0, 1, 10, 40, 5), (1, 0, 2, 11, 40, 5 + 9), (1, 1, 3, 12, 41, 5 + 3), (1, 4, 4, 13, 40, 5), (2, 4, 5, 14, 40, 5), (2, 5, 5, 15, 40, 5), (2, 6, 6, 16, 90, 5)]
+    for size in (1, 2, 3, 10):
+        batches = [pa.record_batch([pa.array(c) for c in zip(*rows[i:i + size])], lines._ROW) for i in range(0, len(rows), size)]
+        got = [(r["line"], r["head_line"]) for b in lines._partnered(lines.EDIT_CHARS)(iter(batches)) for r in b.to_pylist()]
+        assert got == [(10, 10), (12, 12)]
+    crowd = [(3, 0, i, i, 24 + 20 * i, 0) for i in range(lines._NEIGHBOURS + 2)]  # too many to look at: all stay
+    for size in (1, 100, 1000):
+        batches = [pa.record_batch([pa.array(c) for c in zip(*crowd[i:i + size])], lines._ROW) for i in range(0, len(crowd), size)]
+        got = [(r["line"], r["head_line"]) for b in lines._partnered(lines.EDIT_CHARS)(iter(batches)) for r in b.to_pylist()]
+        assert {(0, 0), (lines._NEIGHBOURS + 1, 0)} <= set(got)
+
+
 def test_short_lines_are_removed_if_equal(spark):
     docs = [(1, "Home\nAll rights reserved."), (2, "Home\n \nHomes\nAll rights reserved."), (3, " \nHome")]
     got = rows(lines.drop_lines(spark.createDataFrame(docs, "doc_id long, text string")), "text")
