@@ -32,7 +32,9 @@ SAMPLE_DOCUMENTS = 6000
 WORD_BYTES = 48
 #: Factor per byte that keeps forward sums of long words within range.
 _SCALE = 64.0
-_SLICE = 8 << 20
+#: Bytes of text, and words, that are worked on at once: a task's memory follows from these.
+_SLICE = 2 << 20
+_WORDS = 1 << 12
 
 
 @dataclass
@@ -130,8 +132,8 @@ def word_likelihoods(model: PieceModel, data: np.ndarray, starts: np.ndarray, en
     """Log-likelihood of each word in each language, summed over its segmentations."""
     out = np.zeros((len(starts), len(model.languages)))
     order = np.argsort(starts - ends, kind="stable")
-    for at in range(0, len(order), 1 << 14):
-        part = order[at:at + (1 << 14)]
+    for at in range(0, len(order), _WORDS):
+        part = order[at:at + _WORDS]
         table, lengths = _spelled(data, starts[part], ends[part])
         sums = _forward(model, table, lengths, _cuts(model, table, lengths))
         out[part] = np.log(sums[lengths, np.arange(len(part))]) - lengths[:, None] * np.log(_SCALE)
@@ -163,8 +165,8 @@ def fit_pieces(pieces: list[bytes], texts: list[str], labels: list[str], rounds:
     order = np.argsort(starts - ends, kind="stable")
     for _ in range(rounds):
         expected = np.full_like(model.probability, 0.05)
-        for at in range(0, len(order), 1 << 14):
-            part = order[at:at + (1 << 14)]
+        for at in range(0, len(order), _WORDS):
+            part = order[at:at + _WORDS]
             table, lengths = _spelled(data, starts[part], ends[part])
             cuts = list(_cuts(model, table, lengths))
             forward = _forward(model, table, lengths, cuts)

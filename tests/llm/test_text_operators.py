@@ -1,6 +1,7 @@
 """Text operators against plain versions on small corpora with odd rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import plain
@@ -279,6 +280,19 @@ def test_lines_without_a_match_near_their_piece_are_not_joined():
         assert {(0, 0), (lines._NEIGHBOURS + 1, 0)} <= set(got)
 
 
+def test_language_needs_little_memory_for_many_words():
+    """Made-up words; the sums over their segmentations are held for a part of them at a time."""
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefgh", k=47)).encode() for _ in range(16000)]
+    data, ends = np.frombuffer(b"".join(words), np.uint8), np.arange(1, len(words) + 1) * 47
+    model = language.empty_model([b"ab", b"abc"], ["a", "b", "c", "d"])
+    tracemalloc.start()
+    language.word_likelihoods(model, data, ends - 47, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 << 20
+
+
 def test_short_lines_are_removed_if_equal(spark):
     docs = [(1, "Home\nAll rights reserved."), (2, "Home\n \nHomes\nAll rights reserved."), (3, " \nHome")]
     got = rows(lines.drop_lines(spark.createDataFrame(docs, "doc_id long, text string")), "text")
