@@ -210,6 +210,8 @@ def test_sketches_spare_only_pairs_that_differ_too_much(spark):
     # 60 of 900 shingles replaced leave 87% of the union in common, 80 leave 84%.
     left = {row.b for row in similarity._possible(pairs, nodes, 85).collect()}
     assert {1, 2, 3, 7} <= left and not left & {5, 6}
+    small = similarity._possible(pairs.where("b = 7").coalesce(1), nodes, 85)  # no pair with two sketches
+    assert [tuple(row) for row in small.collect()] == [(0, 7)]
 
 
 def test_line_distance_and_removal(spark):
