@@ -232,3 +232,16 @@ def test_jobs_on_real_files(spark, tmp_path):
         append_landing_lines(spark, str(tmp_path / "drop"), str(tmp_path / "table"), str(tmp_path / "checkpoint"), "region_daily")
     table = spark.read.parquet(str(tmp_path / "table"))
     assert sorted((r.line_no, r.line) for r in table.collect()) == sorted((r.line_no, r.line) for r in lines.collect())
+
+
+def test_small_files_of_a_feed_are_read_together(spark):
+    """Batches are as large as their bytes, not one for each file."""
+    from epiframe.session import new_work_folder
+    from epiframe.streaming.sinks import run_to_end, start_foreach_batch
+
+    out, sizes = new_work_folder(spark, "small-files"), []
+    spark.range(60).repartition(6).write.parquet(f"{out}/feed")
+    for max_bytes in (128 << 20, 1):
+        stream = streams._replay_stream(spark, f"{out}/feed", "id long", max_bytes)
+        run_to_end(start_foreach_batch(stream, lambda batch, _: sizes.append(batch.count()), f"{out}/checkpoint-{max_bytes}", "append"))
+    assert sizes[0] == 60 and len(sizes) == 7 and sum(sizes) == 120
