@@ -53,30 +53,33 @@ def allowed_edits(chars: int, edit_chars: int = EDIT_CHARS) -> int:
     return isqrt(chars // edit_chars)
 
 
-def within_one_band(a: bytes, b: bytes, limit: int = 1) -> bool:
+def within_one_band(a: str | bytes, b: str | bytes, limit: int = 1) -> bool:
     """Whether ``a`` becomes ``b`` with at most ``limit`` edits.
 
-    A column of the distance matrix is two integers whose bits are the steps up and down; matches
-    outside the band of ``limit`` diagonals on either side are masked, as no such path leaves it.
+    For every number of edits it is known how far into ``a`` they lead on each diagonal of the distance matrix; equal
+    characters from there on are passed for free.  Diagonals from which the edits left don't lead to the end are left out.
     """
-    if abs(len(a) - len(b)) > limit:
-        return False
-    if not a or not b:
-        return True
-    where: dict[int, int] = {}
-    for i, c in enumerate(a):
-        where[c] = where.get(c, 0) | 1 << i
-    full, top, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
-    up, down = full, 0
-    for j, c in enumerate(b):
-        band = ((1 << 2 * limit + 1) - 1) << j >> limit
-        equal = where.get(c, 0) & band
-        across = ((equal & up) + up ^ up) | equal
-        more, fewer = (down | ~(across | up)) & full, up & across
-        distance += bool(more & top) - bool(fewer & top)
-        more, fewer, either = more << 1 | 1, fewer << 1, equal | down
-        up, down = (fewer | ~(either | more)) & full, more & either & full
-    return distance <= limit
+    rows, columns = len(a), len(b)
+    last = columns - rows
+    far = [-rows - columns - limit] * (2 * limit + 3)  # by diagonal, from -limit - 1 on
+    if abs(last) <= limit:
+        far[limit + 1] = -1
+    for edits in range(limit + 1):
+        left, before = limit - edits, far[:]
+        for d in range(max(-edits, last - left), min(edits, last + left) + 1):
+            k = d + limit + 1
+            i = min(max(before[k] + 1, before[k - 1], before[k + 1] + 1), rows, columns - d)
+            if i < rows and i + d < columns and a[i] == b[i + d]:
+                size, end = 1, min(rows, columns - d)
+                while i + size <= end and a[i:i + size] == b[i + d:i + d + size]:
+                    i, size = i + size, size * 2
+                while size := size // 2:
+                    if i + size <= end and a[i:i + size] == b[i + d:i + d + size]:
+                        i += size
+            far[k] = i
+            if d == last and i == rows:
+                return True
+    return False
 
 
 def similar_lines(a: str, b: str, edit_chars: int = EDIT_CHARS) -> bool:

@@ -232,6 +232,26 @@ def test_line_distance_and_removal(spark):
     assert all(got[10 + i] == ("",) for i in range(20))
 
 
+def test_unlike_lines_are_told_apart_by_few_characters():
+    """Made-up lines of 2,000 characters; the comparison looks at fewer of each."""
+    seen = []
+
+    class Read(str):
+        def __getitem__(self, at):
+            seen.append(at)
+            return super().__getitem__(at)
+
+        def __iter__(self):
+            for c in super().__iter__():
+                seen.append(c)
+                yield c
+
+    draw = random.Random(9)
+    a, b = (Read("".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=2000))) for _ in "ab")
+    assert not lines.within_one_band(a, b, lines.allowed_edits(2000))
+    assert len(seen) < 1000
+
+
 def test_lines_with_more_edits_the_longer_they_are(spark):
     """Made-up lines with accents, each followed by a copy with some characters changed, taken out or put in."""
     draw, texts = random.Random(6), []
