@@ -179,6 +179,53 @@ def test_windows_lose_no_row_whatever_the_order_of_files(spark, data_root):
         _same_rows(W.read_windows(spark, out, spec.keys), spec.over_table(rows), ["window_end", *spec.keys], spec.name)
 
 
+def _made_up_samples(spark):
+    """Made-up samples, some without country or percentage, some twice, most around the turn of an hour."""
+    import datetime as dt
+    import random
+
+    draw, turn = random.Random(5), dt.datetime(2020, 8, 4, 12, 0)
+    rows = [(draw.choice(["A", "", None]), draw.choice([None, 1.5, 40.0]), turn + dt.timedelta(seconds=draw.choice([draw.randint(-45, 45), draw.uniform(-9000, 9000)])))
+            for _ in range(300)]
+    return spark.createDataFrame(rows + rows[:40], "country string, percentage double, arrived_at timestamp_ntz")
+
+
+def test_windows_of_odd_samples_over_several_batches(spark):
+    from epiframe.streaming import windows as W
+
+    rows = _made_up_samples(spark)
+    for spec in (W.COUNTRY_MEAN, W.WindowedValue("arrived_at", "2 hours", "30 minutes", ("country",), "percentage", "total")):
+        out = _in_shuffled_files(spark, rows, lambda stream, out, spec=spec: W.run_windows(stream, spec, out, f"{out}/checkpoint"))
+        _same_rows(W.read_windows(spark, out, spec.keys), spec.over_table(rows), ["window_end", *spec.keys], spec.name)
+
+
+def test_a_batch_writes_only_windows_that_it_changes(spark):
+    import datetime as dt
+
+    from epiframe.session import new_work_folder
+    from epiframe.streaming import windows as W
+
+    out, start = new_work_folder(spark, "changed-test"), dt.datetime(2020, 8, 4, 12, 0)
+    for key, second in (("A", 0), ("B", 10), (None, 0), ("A", 20)):
+        rows = spark.createDataFrame([(key, 1.0, start + dt.timedelta(seconds=second))], "country string, percentage double, arrived_at timestamp_ntz")
+        rows.coalesce(1).write.mode("append").parquet(f"{out}/feed")
+        W.run_windows(spark.readStream.schema(rows.schema).parquet(f"{out}/feed"), W.COUNTRY_MEAN, out, f"{out}/checkpoint")
+    written = [(r.batch_id, r.country, (r.window_end - start).total_seconds(), r.rows) for r in spark.read.parquet(f"{out}/windows").collect()]
+    ends = lambda second: [second + 2.0 * i for i in range(1, 16)]
+    want = [(0, "A", e, 1) for e in ends(0)] + [(1, "B", e, 1) for e in ends(10)] + [(2, None, e, 1) for e in ends(0)]
+    want += [(3, "A", e, 2 if e <= 30 else 1) for e in ends(20)]
+    assert sorted(written, key=str) == sorted(want, key=str)
+
+
+def test_windows_are_built_behind_the_shuffle(spark):
+    """The shuffle moves each pane once or twice, not once for each of its windows."""
+    from epiframe.operators.windows import pane_sums, windows_from_panes
+
+    panes = pane_sums(_made_up_samples(spark), "arrived_at", "2 seconds", ["country"], "percentage").localCheckpoint()
+    text = windows_from_panes(panes, "30 seconds", "2 seconds", ["country"], 3)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1 and text.index("explode(sequence") < text.index("Exchange")
+
+
 def test_event_time_windows_count_samples_up_to_an_hour_late(spark):
     import datetime as dt
 
