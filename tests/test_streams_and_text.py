@@ -226,6 +226,18 @@ def test_windows_are_built_behind_the_shuffle(spark):
     assert text.count("Exchange") == 1 and text.index("explode(sequence") < text.index("Exchange")
 
 
+def test_a_log_of_one_batch_is_read_without_a_shuffle(spark):
+    from epiframe.session import new_work_folder
+    from epiframe.streaming.sinks import newest_per_key
+
+    log = new_work_folder(spark, "log-test")
+    read = lambda: newest_per_key(spark, log, ["k"])
+    for batch, rows in enumerate([[("a", 1), ("b", None), (None, 3)], [("b", 5), (None, None)]]):
+        spark.createDataFrame(rows, "k string, v int").write.parquet(f"{log}/batch_id={batch}")
+        assert ("Exchange" in read()._jdf.queryExecution().executedPlan().toString()) == (batch > 0)
+        assert {(r.k, r.v) for r in read().collect()} == ({*rows} if batch == 0 else {("a", 1), *rows}) and read().columns == ["k", "v"]
+
+
 def test_event_time_windows_count_samples_up_to_an_hour_late(spark):
     import datetime as dt
 
