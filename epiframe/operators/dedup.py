Record changes: shuffle the patient records once instead of twice

Symptom: patient_record_changes shuffled 171 MB for 0.06 GB of patient records.
Evidence: Removing repeated rows dealt them by all four columns, and comparing a record's versions then dealt them again by record, though hardly any row had been a copy.
Fix: Rows are dealt by record at once and sorted once; copies are dropped in that order and versions compared in it. A sketch first finds records with very many rows, whose copies are still combined before the shuffle.
Effect: at 1 GB of input CPU 349 -> 241 s, shuffle 1.71 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.63 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1226 -> 849 s, shuffle 10.27 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 3.79 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 314 -> 244 s, shuffle 1.71 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.63 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -7,15 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.operators.sketches import heavy_values
 
-def distinct_rows(df: DataFrame, count_as: str | None = None) -> DataFrame:
+
+def distinct_rows(df: DataFrame, count_as: str | None = None, within: str | None = None) -> DataFrame:
     """One row per distinct combination of all columns, NULLs equal to NULLs.
 
-    With ``count_as``, also the number of input rows each output row stands for.
+    With ``count_as``, also the number of input rows each output row stands for.  With ``within``, the first column, its
+    values keep their rows together and in the order of the columns, so a window over them needs no second shuffle.
     """
-    if count_as is None:
+    if count_as is not None:
+        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_as))
+    if within is None:
         return df.distinct()
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_as))
+    heavy = heavy_values(df, within)
+    if heavy:  # their copies are combined before all rows of a value meet in one task
+        is_heavy = F.coalesce(F.col(within).isin([v for v in heavy if v is not None]), F.lit(None in heavy))
+        df = df.where(~is_heavy).unionByName(df.where(is_heavy).distinct())
+    copies = Window.partitionBy(*df.columns).orderBy(F.lit(0))
+    return df.repartition(within).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def count_distinct_rows(df: DataFrame, keys: Sequence[str], count_as: str) -> DataFrame:

@@ -47,3 +47,10 @@ def frequent_values(df: DataFrame, column: str, share: float, name: str = "rows"
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
     total = counts.agg(F.sum(name)).scalar()
     return counts.where(F.col(name).cast("double") >= F.lit(share) * total)
+
+
+def heavy_values(df: DataFrame, column: str, most: int = 1000) -> list:
+    """Values, NULL included, with more than one in ``most`` of all rows, by one scan of the column and a sketch of fixed size."""
+    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(10 * most))
+    rows, found = df.agg(F.count(F.lit(1)), top).first()
+    return [value for value, count in found if count * most > rows]

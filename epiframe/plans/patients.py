@@ -126,7 +126,7 @@ FROM ({_LATEST_SQL})
 
 def patient_record_changes(patient_records: DataFrame) -> DataFrame:
     """Consecutive publications of a record whose death date or ICU flag changed."""
-    versions = distinct_rows(patient_records.select("record_id", "updated_at", "date_died", "icu"))
+    versions = distinct_rows(patient_records.select("record_id", "updated_at", "date_died", "icu"), within="record_id")
     return consecutive_changes(versions, "record_id", "updated_at", ["date_died", "icu"])
 
 

@@ -44,6 +44,22 @@ def test_distinct_rows_are_counted_without_moving_them(spark):
     assert all("asthma" not in line for line in plan(counted).splitlines() if "Exchange" in line or "HashAggregate" in line)
 
 
+def test_changes_of_records_shuffle_once(spark):
+    """Many records seen once or twice, some published twice without a change, and two ids (one NULL) with many copies."""
+    day = lambda d: dt.datetime(2021, 1, d)
+    rows = [(f"r{i}", day(1), "9999-99-99", "2") for i in range(3000)] + [(f"r{i}", day(2), None if i % 3 else "9999-99-99", "2") for i in range(0, 3000, 100)]
+    often = [(k, day(d), "9999-99-99", icu) for k in ("often", None) for d, icu in ((1, "2"), (2, None), (3, None), (4, "1"))]
+    columns = "record_id string, updated_at timestamp_ntz, date_died string, icu string"
+    few, all_rows = (spark.createDataFrame(some, columns).repartition(3) for some in (rows + rows[:500], rows + rows[:500] + often * 50))
+    want = {(f"r{i}", day(1), day(2), "9999-99-99", None, "2", "2") for i in range(0, 3000, 100) if i % 3}
+    once = patients.patient_record_changes(few.localCheckpoint())
+    assert plan(once).count("Exchange") == 1 and "HashAggregate" not in plan(once)
+    assert sorted(map(tuple, once.collect())) == sorted(want)
+    want |= {(k, day(a), day(a + 1), "9999-99-99", "9999-99-99", old, new) for k in ("often", None) for a, old, new in ((1, "2", None), (3, None, "1"))}
+    found = [tuple(r) for r in patients.patient_record_changes(all_rows).collect()]
+    assert len(found) == len(want) and {*found} == want
+
+
 def test_stream_of_records_keeps_no_state_store(spark, tmp_path):
     registry(spark, VERSIONS).write.parquet(f"{tmp_path}/patient_records.parquet")
     kept = lambda: set(spark._jvm.java.io.File(streams.new_work_folder(spark, "x").rsplit("/", 1)[0]).list() or [])
